@@ -1,10 +1,13 @@
 """Column expressions shared by every job."""
 
 from tripflow.functions.money import (
+    cents_to_decimal,
     half_up_div,
     rounded_mean,
+    rounded_mean_decimal,
     to_cents,
     to_cents_decimal,
+    weighted_cents,
 )
 from tripflow.functions.timekeys import (
     date_of,
@@ -20,8 +23,11 @@ from tripflow.functions.timekeys import (
 )
 
 __all__ = [
+    "cents_to_decimal",
     "date_of",
     "half_up_div",
+    "rounded_mean_decimal",
+    "weighted_cents",
     "hour_bucket",
     "hour_of_day",
     "in_month",

@@ -45,3 +45,18 @@ def half_up_div(numerator: Column, denominator: Column) -> Column:
 def rounded_mean(sum_cents: Column, count: Column) -> Column:
     """Mean of ``count`` values summing to ``sum_cents``, half up to 2 decimals, as ``double``."""
     return half_up_div(sum_cents, count) / F.lit(100.0)
+
+
+def rounded_mean_decimal(sum_cents: Column, count: Column, precision: int = 10) -> Column:
+    """Like ``rounded_mean`` but as an exact ``decimal(precision, 2)``."""
+    return cents_to_decimal(half_up_div(sum_cents, count), precision)
+
+
+def cents_to_decimal(cents: Column, precision: int = 38) -> Column:
+    """A whole number of cents as an exact ``decimal(precision, 2)`` amount."""
+    return (cents.cast("decimal(38,0)") / F.lit(100)).cast(f"decimal({precision},2)")
+
+
+def weighted_cents(weight: Column | str, value: Column | str) -> Column:
+    """``weight * value`` in whole cents, for a decimal ``value`` with two decimals."""
+    return (_col(weight).cast("decimal(10,0)") * _col(value).cast("decimal(20,2)") * F.lit(100)).cast("bigint")
