@@ -6,8 +6,8 @@ input tables as views named after the tables. Parameters take their default
 values (month 2016-03, k = 10).
 """
 
-# Valid trips of every batch month with their duration, in the cleaned layer's columns.
-VALID_TRIPS_SQL = """
+# Valid trips of every batch month of table {source}, with their duration, in the cleaned layer's columns.
+_VALID_TRIPS_TEMPLATE = """
 SELECT VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance,
        RatecodeID, PULocationID, DOLocationID, payment_type, fare_amount, tip_amount,
        tolls_amount, total_amount, batch_month, trip_duration_minutes
@@ -15,7 +15,7 @@ FROM (
   SELECT *,
          round(date_diff('second', tpep_pickup_datetime, tpep_dropoff_datetime) / 60.0, 2)
            AS trip_duration_minutes
-  FROM raw_trips
+  FROM {source}
   WHERE tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL
     AND PULocationID IS NOT NULL AND DOLocationID IS NOT NULL
     AND passenger_count > 0 AND passenger_count <= 6
@@ -27,6 +27,10 @@ FROM (
 WHERE trip_duration_minutes BETWEEN 1 AND 180
 """
 
+# Valid trips of the regular and of the re-delivered trip files.
+VALID_TRIPS_SQL = _VALID_TRIPS_TEMPLATE.format(source="raw_trips")
+VALID_REDELIVERED_TRIPS_SQL = _VALID_TRIPS_TEMPLATE.format(source="redelivered_trips")
+
 # Zone-hour metrics of the valid trips in CTE ``valid``, per batch month.
 ZONE_HOUR_METRICS_SQL = """
 SELECT batch_month, PULocationID AS zone_id,
