@@ -86,5 +86,5 @@ def year_months(spark: SparkSession, year: int = 2016) -> DataFrame:
     """Twelve rows of ``batch_month`` keys ``YYYY-01`` .. ``YYYY-12`` for ``year``."""
     first = F.make_date(F.lit(year), F.lit(1), F.lit(1))
     last = F.make_date(F.lit(year), F.lit(12), F.lit(1))
-    months = F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
-    return spark.range(1).select(F.date_format(months, "yyyy-MM").alias("batch_month"))
+    months = spark.range(1).select(F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("m"))
+    return months.select(F.date_format("m", "yyyy-MM").alias("batch_month"))

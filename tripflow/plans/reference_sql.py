@@ -27,9 +27,16 @@ FROM (
 WHERE trip_duration_minutes BETWEEN 1 AND 180
 """
 
+
+
+def valid_trips_sql(source: str) -> str:
+    """Valid trips of the table or CTE named ``source``."""
+    return _VALID_TRIPS_TEMPLATE.format(source=source)
+
+
 # Valid trips of the regular and of the re-delivered trip files.
-VALID_TRIPS_SQL = _VALID_TRIPS_TEMPLATE.format(source="raw_trips")
-VALID_REDELIVERED_TRIPS_SQL = _VALID_TRIPS_TEMPLATE.format(source="redelivered_trips")
+VALID_TRIPS_SQL = valid_trips_sql("raw_trips")
+VALID_REDELIVERED_TRIPS_SQL = valid_trips_sql("redelivered_trips")
 
 # Zone-hour metrics of the valid trips in CTE ``valid``, per batch month.
 ZONE_HOUR_METRICS_SQL = """
