@@ -1,0 +1,40 @@
+"""Frequent items in one pass with bounded memory (Misra-Gries summaries).
+
+Each task keeps at most ``capacity`` counters. When a batch pushes it over,
+every counter is lowered by the (capacity+1)-th largest count and the
+non-positive ones are dropped. Summaries of different tasks merge by adding
+counters, which Spark does with an ordinary grouped sum over at most
+``capacity`` rows per task. A counter underestimates its item's true count by
+at most ``N / (capacity + 1)`` for ``N`` items in all, whatever the skew.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _summarise(key: str, capacity: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = pd.Series(dtype="int64")
+        for batch in batches:
+            counts = counts.add(batch[key].value_counts(), fill_value=0)
+            if len(counts) > capacity:
+                cut = counts.nlargest(capacity + 1).iloc[-1]
+                counts = counts - cut
+                counts = counts[counts > 0]
+        yield pd.DataFrame({key: counts.index.astype("int64"), "count": counts.values.astype("int64")})
+    return run
+
+
+def frequent_items(df: DataFrame, key: str, capacity: int = 2000) -> DataFrame:
+    """``key, estimate``: merged Misra-Gries counters of the non-NULL ``key`` values of ``df``.
+
+    ``estimate`` is a lower bound within ``N / (capacity + 1)`` of the true count.
+    """
+    values = df.select(F.col(key).cast("bigint").alias(key)).filter(F.col(key).isNotNull())
+    partial = values.mapInPandas(_summarise(key, capacity), f"{key} bigint, count bigint")
+    return partial.groupBy(key).agg(F.sum("count").cast("double").alias("estimate"))
