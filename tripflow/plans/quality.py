@@ -153,8 +153,9 @@ def schema_drift_report(spark: SparkSession, tables_dir: str,
 def redelivery_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid trips per re-delivered month and pickup zone, before and after the re-delivery."""
     after_raw = read_raw_trips(spark, tables_dir, "redelivered_trips")
-    months = broadcast_if_small(after_raw.select("batch_month").distinct(), 10_000)
-    before_raw = read_raw_trips(spark, tables_dir).join(months, "batch_month", "left_semi")
+    # One key per re-delivered month: a short list, used as a filter the scan can prune with.
+    months = [r.batch_month for r in after_raw.select("batch_month").distinct().collect()]
+    before_raw = read_raw_trips(spark, tables_dir).filter(F.col("batch_month").isin(months))
 
     def per_zone(raw: DataFrame, name: str) -> DataFrame:
         return clean_trips(raw).groupBy("batch_month", F.col("PULocationID").alias("zone_id")) \
