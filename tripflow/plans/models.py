@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -44,23 +45,24 @@ def _features(trips: DataFrame) -> DataFrame:
 def fare_pipeline() -> Pipeline:
     """Least-squares fare model: distance, duration and one-hot zones, hour and weekday."""
     cats = ["pu", "do", "hour", "weekday"]
-    index = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in cats]
+    index = StringIndexer(inputCols=cats, outputCols=[f"{c}_i" for c in cats], handleInvalid="keep")
     onehot = OneHotEncoder(inputCols=[f"{c}_i" for c in cats], outputCols=[f"{c}_v" for c in cats],
                            handleInvalid="keep")
     assemble = VectorAssembler(inputCols=["trip_distance", "duration", *[f"{c}_v" for c in cats]],
                                outputCol="features")
     regress = LinearRegression(featuresCol="features", labelCol="fare_amount", regParam=1e-4,
                                elasticNetParam=0.0, solver="normal")
-    return Pipeline(stages=[*index, onehot, assemble, regress])
+    return Pipeline(stages=[index, onehot, assemble, regress])
 
 
 def fare_model_eval(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the fare model on batches up to October; RMSE per evaluation month, with the mean-fare baseline."""
     trips = _features(valid_trips(spark, tables_dir))
-    train = trips.filter(F.col("batch_month") <= TRAIN_LAST_MONTH)
+    train = trips.filter(F.col("batch_month") <= TRAIN_LAST_MONTH).persist(StorageLevel.MEMORY_AND_DISK)
     held_out = trips.filter(F.col("batch_month").isin(*EVAL_MONTHS))
     model = fare_pipeline().fit(train)
     mean_fare = train.agg(F.avg("fare_amount")).first()[0]
+    train.unpersist()
     scored = model.transform(held_out)
     return scored.groupBy("batch_month").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -117,7 +119,9 @@ def trip_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     errors or flat fares.
     """
     trips = valid_trips(spark, tables_dir)
-    model = fare_pipeline().fit(_features(trips))
+    features = _features(trips).persist(StorageLevel.MEMORY_AND_DISK)
+    model = fare_pipeline().fit(features)
+    features.unpersist()
     keyed = trips.select(
         "VendorID", PICKUP, "tpep_dropoff_datetime", "PULocationID", "DOLocationID",
         "trip_distance", DURATION, "fare_amount", "batch_month",
