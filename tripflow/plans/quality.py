@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.functions import in_month, month_key, month_start, validate_month
+from tripflow.functions import hour_bucket, in_month, month_key, month_start, validate_month
 from tripflow.operators.clean import (
     PICKUP,
     RULES,
@@ -78,20 +78,19 @@ def stray_trip_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per batch month: raw rows, cleaned rows and zone-hour rows, as each stage logs them.
 
-    Raw and cleaned counts come from one labelled pass over the raw rows; the
-    zone-hour count is the number of distinct (zone, hour) groups per month.
+    One scan: raw rows are grouped by (batch month, validity, zone, hour),
+    a table no larger than twice the number of zone-hours, from which all
+    three counts follow.
     """
-    raw = read_raw_trips(spark, tables_dir)
-    counts = label_trips(raw).groupBy("batch_month").agg(
-        F.count(F.lit(1)).alias("raw_rows"),
-        F.count_if(F.col("reason").isNull()).alias("cleaned_rows"),
-    )
-    groups = zone_hour_metrics(clean_trips(raw), "batch_month").groupBy("batch_month").agg(
-        F.count(F.lit(1)).alias("zone_hour_rows"))
-    joined = counts.join(groups, "batch_month", "left")
-    return joined.select(
-        "batch_month", "raw_rows", "cleaned_rows",
-        F.coalesce(F.col("zone_hour_rows"), F.lit(0).cast("bigint")).alias("zone_hour_rows"),
+    labelled = label_trips(read_raw_trips(spark, tables_dir)).select(
+        "batch_month", F.col("reason").isNull().alias("valid"),
+        "PULocationID", hour_bucket(PICKUP).alias("hour"))
+    groups = labelled.groupBy("batch_month", "valid", "PULocationID", "hour").agg(
+        F.count(F.lit(1)).alias("n"))
+    return groups.groupBy("batch_month").agg(
+        F.sum("n").cast("bigint").alias("raw_rows"),
+        F.coalesce(F.sum(F.when(F.col("valid"), F.col("n"))), F.lit(0)).cast("bigint").alias("cleaned_rows"),
+        F.count_if(F.col("valid")).alias("zone_hour_rows"),
     )
 
 

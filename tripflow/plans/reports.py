@@ -108,9 +108,10 @@ def zone_map_binding(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("trip_count").cast("bigint").alias("trips"),
         F.sum(weighted_cents("trip_count", "avg_fare_amount")).alias("_fare_cents"),
     )
-    shapes = broadcast_if_small(
-        zone_lookup(spark, tables_dir).select(
-            F.col("zone_id").cast("int").alias("zone_id"), "zone_name", "borough", "geometry"))
+    # Shapes run to tens of kilobytes per zone, so a row count does not bound their size;
+    # adaptive execution broadcasts them only if their measured size is under its byte limit.
+    shapes = zone_lookup(spark, tables_dir).select(
+        F.col("zone_id").cast("int").alias("zone_id"), "zone_name", "borough", "geometry")
     return totals.join(shapes, "zone_id", "left").select(
         "zone_id", "trips",
         rounded_mean_decimal(F.col("_fare_cents"), F.col("trips")).alias("avg_fare_amount"),
