@@ -67,3 +67,15 @@ def test_clean_all_months_equals_union_of_months(spark, tiny):
         one = monthly.clean_month(spark, tiny, m)
         parts = one if parts is None else parts.unionByName(one)
     assert whole.exceptAll(parts).count() == 0 and parts.exceptAll(whole).count() == 0
+
+
+def test_lake_listing_sizes_landed_months(spark, tiny, tmp_path):
+    from tripflow.sources.lake import Lake
+    lake = Lake(str(tmp_path))
+    result = operations.ingest_missing_months(spark, tiny, lake_root=lake.root)
+    landed = {r.batch_month for r in result.collect() if r.rows_landed > 0}
+    sizes = {r.batch_month: r.size_bytes
+             for r in operations.month_file_sizes(operations.lake_listing(spark, lake.root)).collect()}
+    assert set(sizes) == landed
+    for month, size in sizes.items():
+        assert size == operations.landed_bytes(spark, lake.month_path("trips-raw", month)) > 0

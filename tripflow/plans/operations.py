@@ -56,6 +56,13 @@ def lake_listing(spark: SparkSession, lake_root: str) -> DataFrame:
     ).filter(F.col("bucket") != "")
 
 
+def landed_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the data files of one landed month (only that folder is listed)."""
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
+             .load(path).select("length"))
+    return int(files.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0])
+
+
 def month_file_sizes(listing: DataFrame) -> DataFrame:
     """``batch_month, size_bytes`` of each raw monthly object named exactly ``YYYY-MM.parquet``.
 
@@ -146,9 +153,7 @@ def land_month(spark: SparkSession, source: DataFrame, lake: Lake, month: str,
     rows = write_with_count(source, lambda df: overwrite(df, path), f"landed {month}")
     if rows == 0:
         raise RuntimeError(f"source month {month} is missing: no rows to land")
-    landed = month_file_sizes(lake_listing(spark, lake.root)).filter(F.col("batch_month") == month)
-    size = landed.first()
-    size_bytes = size.size_bytes if size else 0
+    size_bytes = landed_bytes(spark, path)
     if size_bytes < min_landed_bytes:
         raise RuntimeError(
             f"landed file for {month} has {size_bytes} bytes, below the {min_landed_bytes}-byte limit")
