@@ -1,6 +1,5 @@
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from tests.oracle import duckdb_rows
 from tripflow.operators.heavy_hitters import frequent_items

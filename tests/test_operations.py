@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from tests.oracle import assert_matches_sql
 from tripflow.plans import backfill, operations

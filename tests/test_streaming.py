@@ -101,3 +101,13 @@ def test_watermark_finalises_hours_once_and_drops_late_trips(spark, tmp_path):
     assert rows[10].trip_count == 3 and rows[10].avg_fare_amount == 13.33
     assert 14 in rows and rows[14].trip_count == 1
     assert 16 not in rows and 17 not in rows
+
+
+def test_change_log_compacts_to_its_current_table(spark, odd_landing, tmp_path):
+    from tripflow.streaming.trips import compact_change_log, read_change_log
+    root = fresh(tmp_path, "compact")
+    current = jobs.run_zone_hour_stream(spark, odd_landing, root, files_per_trigger=2)
+    keys = ["zone_id", "pickup_datetime"]
+    compact_change_log(spark, f"{root}/zone_hours", keys, jobs.ZONE_HOUR_SCHEMA, f"{root}/snapshot")
+    assert same_rows(spark.read.parquet(f"{root}/snapshot"), current)
+    assert same_rows(read_change_log(spark, f"{root}/zone_hours", keys, jobs.ZONE_HOUR_SCHEMA), current)

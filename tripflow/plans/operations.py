@@ -16,7 +16,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.functions import in_month, validate_month, year_months
+from tripflow.functions import validate_month, year_months
 from tripflow.plans.monthly import (
     clean_month_to_lake,
     existing_warehouse,

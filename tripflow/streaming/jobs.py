@@ -4,7 +4,9 @@ Each job takes the landing folder (where raw trip files arrive) and a work
 folder for its sinks and checkpoint, runs with ``availableNow`` (all
 available files, in micro-batches of ``files_per_trigger`` files, then stop)
 and returns the sink's current contents. Starting the same job again with
-the same work folder picks up only files that arrived since.
+the same work folder picks up only files that arrived since. Stateful jobs
+keep their state in RocksDB (on executor disk, checkpointed with the
+offsets), since deduplication state grows with the number of distinct records.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from tripflow.streaming.trips import (
     start_dedupe_stream,
     start_watermarked_stream,
     start_zone_hour_stream,
+    use_disk_backed_state,
 )
 from tripflow.sources.tables import RAW_TRIP_SCHEMA
 
@@ -66,6 +69,7 @@ def run_clean_stream(spark: SparkSession, landing: str, root: str,
 def run_zone_hour_stream(spark: SparkSession, landing: str, root: str,
                          files_per_trigger: int = 1) -> DataFrame:
     """Zone-hour metrics over all arrived files, maintained incrementally."""
+    use_disk_backed_state(spark)
     start_zone_hour_stream(read_trip_stream(spark, landing, files_per_trigger),
                            f"{root}/zone_hours", f"{root}/checkpoint").awaitTermination()
     return read_change_log(spark, f"{root}/zone_hours", ["zone_id", "pickup_datetime"], ZONE_HOUR_SCHEMA)
@@ -81,6 +85,7 @@ def run_zone_hour_stream_with_stops(spark: SparkSession, landing: str, root: str
     written); the last run finishes the available files. The sink ends the
     same as after one uninterrupted run.
     """
+    use_disk_backed_state(spark)
     sink, checkpoint = f"{root}/zone_hours", f"{root}/checkpoint"
     for attempt in range(stops):
         query = start_zone_hour_stream(read_trip_stream(spark, landing, files_per_trigger), sink, checkpoint,
@@ -100,6 +105,7 @@ def run_zone_hour_stream_with_stops(spark: SparkSession, landing: str, root: str
 def run_daily_totals_stream(spark: SparkSession, landing: str, root: str,
                             files_per_trigger: int = 1) -> DataFrame:
     """Running per-day trips and fare revenue over all arrived files."""
+    use_disk_backed_state(spark)
     start_daily_totals_stream(read_trip_stream(spark, landing, files_per_trigger),
                               f"{root}/daily", f"{root}/checkpoint").awaitTermination()
     return read_change_log(spark, f"{root}/daily", ["day"], DAILY_TOTALS_SCHEMA)
@@ -107,6 +113,7 @@ def run_daily_totals_stream(spark: SparkSession, landing: str, root: str,
 
 def run_dedupe_stream(spark: SparkSession, landing: str, root: str, files_per_trigger: int = 1) -> DataFrame:
     """Each distinct raw record among all arrived files, passed on once."""
+    use_disk_backed_state(spark)
     start_dedupe_stream(read_trip_stream(spark, landing, files_per_trigger),
                         f"{root}/distinct", f"{root}/checkpoint").awaitTermination()
     return read_file_sink(spark, f"{root}/distinct").select(*RAW_TRIP_SCHEMA.fieldNames())
@@ -115,6 +122,7 @@ def run_dedupe_stream(spark: SparkSession, landing: str, root: str, files_per_tr
 def run_watermarked_stream(spark: SparkSession, landing: str, root: str, lateness: str = "2 hours",
                            files_per_trigger: int = 1) -> DataFrame:
     """Zone-hours finalised so far under the lateness allowance (later trips dropped)."""
+    use_disk_backed_state(spark)
     start_watermarked_stream(read_trip_stream(spark, landing, files_per_trigger),
                              f"{root}/final", f"{root}/checkpoint", lateness).awaitTermination()
     return read_file_sink(spark, f"{root}/final")
