@@ -192,3 +192,12 @@ def test_reports_run_no_python_udfs(spark, tiny):
                 quality.rule_violation_counts, quality.dedupe_raw_trips):
         plan = job(spark, tiny)._jdf.queryExecution().executedPlan().toString()
         assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_recommended_settings_scale_with_input():
+    from tripflow.settings import recommended_settings
+    small = recommended_settings(10 * 1024**2, 8)
+    huge = recommended_settings(100 * 1024**4, 8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 24
+    assert int(huge["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (128 * 1024**2) + 1
+    assert huge["spark.sql.adaptive.enabled"] == "true"
