@@ -17,6 +17,8 @@ CASES = [
     (quality.warehouse_duplicate_keys, quality.WAREHOUSE_DUPLICATE_KEYS_SQL),
     (quality.warehouse_month_counts, quality.WAREHOUSE_MONTH_COUNTS_SQL),
     (quality.reconcile_warehouse_month, quality.RECONCILE_WAREHOUSE_MONTH_SQL),
+    (quality.vendor_rule_failures, quality.VENDOR_RULE_FAILURES_SQL),
+    (quality.warehouse_reload_check, quality.WAREHOUSE_RELOAD_CHECK_SQL),
 ]
 
 

@@ -21,6 +21,7 @@ CASES = [
     (reports.monthly_kpis, reports.MONTHLY_KPIS_SQL),
     (reports.zone_hour_outliers_from_trips, reports.ZONE_HOUR_OUTLIERS_FROM_TRIPS_SQL),
     (reports.hourly_heatmap_from_trips, reports.HOURLY_HEATMAP_FROM_TRIPS_SQL),
+    (reports.payment_mix_monthly, reports.PAYMENT_MIX_MONTHLY_SQL),
 ]
 
 

@@ -22,9 +22,11 @@ from tripflow.operators.clean import (
 from tripflow.operators.joins import broadcast_if_small
 from tripflow.operators.rollup import zone_hour_metrics
 from tripflow.operators.warehouse_rows import WAREHOUSE_COLUMNS, to_warehouse_rows
+from tripflow.plans.backfill import surviving_backfill_rows
 from tripflow.plans.inputs import valid_trips, warehouse_rows, zone_lookup
 from tripflow.plans.reference_sql import (
     MONTH_ZONE_HOURS_SQL,
+    ZONE_HOUR_METRICS_SQL,
     VALID_REDELIVERED_TRIPS_SQL,
     WAREHOUSE_ROWS_SQL,
     with_valid,
@@ -228,6 +230,51 @@ def reconcile_warehouse_month(spark: SparkSession, tables_dir: str, month: str =
     ).filter(F.col("status") != "same")
 
 
+def vendor_rule_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per meter vendor and cleaning rule: raw trips breaking it and the vendor's raw trips.
+
+    Shows whether bad records come from one vendor's meters; a trip counts
+    under every rule it breaks. One pass, then one row per rule.
+    """
+    failures = rule_failures()
+    per_vendor = read_raw_trips(spark, tables_dir).groupBy("VendorID").agg(
+        F.count(F.lit(1)).alias("total_rows"),
+        *[F.count_if(failures[rule]).alias(rule) for rule in RULES],
+    )
+    long = per_vendor.unpivot(["VendorID", "total_rows"], list(RULES), "rule", "failed_rows")
+    return long.select(F.col("VendorID").alias("vendor_id"), "rule",
+                       F.col("failed_rows").cast("bigint"), "total_rows")
+
+
+def warehouse_reload_check(spark: SparkSession, tables_dir: str, year: int = 2016) -> DataFrame:
+    """Per calendar month: what the warehouse holds against what a fresh backfill would load.
+
+    The fresh side is the backfill of the raw trips (month-by-month load
+    semantics), computed without writing anything. ``status`` is 'match'
+    when rows and trips agree, 'differs' otherwise, 'not_loaded' when only
+    the fresh side has rows and 'stray' when only the warehouse has them.
+    Months that differ are the ones to reload.
+    """
+    fresh_rows = surviving_backfill_rows(
+        zone_hour_metrics(clean_trips(read_raw_trips(spark, tables_dir)), "batch_month"), year)
+
+    def per_month(rows: DataFrame, prefix: str) -> DataFrame:
+        return rows.groupBy(month_start("pickup_datetime").alias("month_start")).agg(
+            F.count(F.lit(1)).alias(f"{prefix}_rows"),
+            F.sum("trip_count").cast("bigint").alias(f"{prefix}_trips"))
+
+    joined = per_month(warehouse_rows(spark, tables_dir), "warehouse").join(
+        per_month(fresh_rows, "fresh"), "month_start", "full")
+    zero = F.lit(0).cast("bigint")
+    cols = {c: F.coalesce(F.col(c), zero) for c in ("warehouse_rows", "warehouse_trips", "fresh_rows", "fresh_trips")}
+    status = (F.when(F.col("warehouse_rows").isNull(), "not_loaded")
+              .when(F.col("fresh_rows").isNull(), "stray")
+              .when((F.col("warehouse_rows") == F.col("fresh_rows"))
+                    & (F.col("warehouse_trips") == F.col("fresh_trips")), "match")
+              .otherwise("differs"))
+    return joined.select("month_start", *[v.alias(k) for k, v in cols.items()], status.alias("status"))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _FAILS = {
@@ -332,3 +379,30 @@ WHERE status <> 'same'
 """,
     zone_hours=MONTH_ZONE_HOURS_SQL, batch=WAREHOUSE_ROWS_SQL,
 )
+
+VENDOR_RULE_FAILURES_SQL = " UNION ALL ".join(
+    f"SELECT VendorID AS vendor_id, '{rule}' AS rule, count_if({cond}) AS failed_rows, count(*) AS total_rows "
+    f"FROM raw_trips GROUP BY VendorID"
+    for rule, cond in _FAILS.items()
+)
+
+WAREHOUSE_RELOAD_CHECK_SQL = with_valid(
+    """
+SELECT coalesce(w.month_start, f.month_start) AS month_start,
+       coalesce(w.n, 0) AS warehouse_rows, coalesce(w.trips, 0) AS warehouse_trips,
+       coalesce(f.n, 0) AS fresh_rows, coalesce(f.trips, 0) AS fresh_trips,
+       CASE WHEN w.n IS NULL THEN 'not_loaded' WHEN f.n IS NULL THEN 'stray'
+            WHEN w.n = f.n AND w.trips = f.trips THEN 'match' ELSE 'differs' END AS status
+FROM (SELECT CAST(date_trunc('month', pickup_datetime) AS DATE) AS month_start, count(*) AS n,
+             CAST(sum(trip_count) AS BIGINT) AS trips FROM aggregated_zones GROUP BY 1) w
+FULL JOIN (SELECT CAST(date_trunc('month', pickup_datetime) AS DATE) AS month_start, count(*) AS n,
+                  CAST(sum(trip_count) AS BIGINT) AS trips FROM fresh GROUP BY 1) f
+  ON w.month_start = f.month_start
+""",
+    zone_hours=ZONE_HOUR_METRICS_SQL,
+    fresh="""
+SELECT * FROM zone_hours
+WHERE batch_month LIKE '2016-%'
+  AND NOT (strftime(pickup_datetime, '%Y-%m') LIKE '2016-%' AND strftime(pickup_datetime, '%Y-%m') > batch_month)
+""",
+)

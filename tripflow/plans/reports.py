@@ -275,6 +275,27 @@ def hourly_heatmap_from_trips(spark: SparkSession, tables_dir: str, year: int =
         "hour", "zone_id", F.coalesce(F.col("trips"), F.lit(0).cast("bigint")).alias("trips"))
 
 
+def payment_mix_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid trips, fares and tips per batch month and payment type, with the tip rate.
+
+    ``tip_rate`` is total tips over total fares (exact cents, half up to 4
+    decimals); cash tips are not recorded by meters, so only card trips show
+    real tipping.
+    """
+    grouped = valid_trips(spark, tables_dir).groupBy("batch_month", "payment_type").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum(to_cents("fare_amount")).alias("_fare"),
+        F.sum(to_cents("tip_amount")).alias("_tip"),
+    )
+    rate = (F.col("_tip").cast("decimal(38,0)") / F.col("_fare").cast("decimal(38,0)"))
+    return grouped.select(
+        "batch_month", "payment_type", "trips",
+        cents_to_decimal(F.col("_fare")).alias("fare_revenue"),
+        cents_to_decimal(F.col("_tip")).alias("tip_revenue"),
+        F.round(rate, 4).cast("decimal(10,4)").alias("tip_rate"),
+    )
+
+
 # ---------------------------------------------------------------- reference SQL
 
 PEAK_HOURS_SQL = """
@@ -430,3 +451,14 @@ SELECT date_trunc('hour', tpep_pickup_datetime) AS hour, PULocationID AS zone_id
 FROM valid GROUP BY 1, 2
 """,
 )
+
+PAYMENT_MIX_MONTHLY_SQL = with_valid("""
+SELECT batch_month, payment_type, count(*) AS trips,
+       CAST(CAST(sum(CAST(round(fare_amount * 100) AS BIGINT)) AS DECIMAL(38,0)) / 100 AS DECIMAL(38,2))
+         AS fare_revenue,
+       CAST(CAST(sum(CAST(round(tip_amount * 100) AS BIGINT)) AS DECIMAL(38,0)) / 100 AS DECIMAL(38,2))
+         AS tip_revenue,
+       CAST(round(CAST(sum(CAST(round(tip_amount * 100) AS BIGINT)) AS DECIMAL(38,10))
+                  / sum(CAST(round(fare_amount * 100) AS BIGINT)), 4) AS DECIMAL(10,4)) AS tip_rate
+FROM valid GROUP BY 1, 2
+""")
