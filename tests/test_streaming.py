@@ -111,3 +111,15 @@ def test_change_log_compacts_to_its_current_table(spark, odd_landing, tmp_path):
     compact_change_log(spark, f"{root}/zone_hours", keys, jobs.ZONE_HOUR_SCHEMA, f"{root}/snapshot")
     assert same_rows(spark.read.parquet(f"{root}/snapshot"), current)
     assert same_rows(read_change_log(spark, f"{root}/zone_hours", keys, jobs.ZONE_HOUR_SCHEMA), current)
+
+
+def test_dedupe_stream_collapses_a_hot_record(spark, tmp_path):
+    # Made-up input: one record copied 3,000 times among 6,000 distinct others, over three files.
+    hot = [trip(dt.datetime(2016, 1, 15, 10))] * 3000
+    others = [trip(dt.datetime(2016, 1, 15, 10) + dt.timedelta(minutes=i), fare=5.0 + i % 50) for i in range(6000)]
+    landing = fresh(tmp_path, "hot-landing")
+    land(spark, spark.createDataFrame(hot + others, RAW_TRIP_SCHEMA), landing, 3)
+    streamed = jobs.run_dedupe_stream(spark, landing, fresh(tmp_path, "hot"), files_per_trigger=1)
+    batch = spark.createDataFrame(hot + others, RAW_TRIP_SCHEMA).dropDuplicates()
+    assert streamed.count() == batch.count()
+    assert same_rows(streamed, batch)

@@ -187,14 +187,40 @@ def _normalised(c: str, dtype) -> Column:
     return col
 
 
+def _first_copies(batches):
+    """Within each Arrow batch, keep the first copy of every identical row (order kept).
+
+    Arrow groups NaN with NaN and keeps NULL apart from every value, so rows
+    merged here are also equal for the deduplication that follows.
+    """
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    for batch in batches:
+        if batch.num_rows < 2:
+            yield batch
+            continue
+        table = pa.Table.from_batches([batch])
+        indexed = table.append_column("__row", pa.array(range(table.num_rows), pa.int64()))
+        firsts = indexed.group_by(table.column_names, use_threads=False).aggregate([("__row", "min")])
+        keep = pc.take(firsts["__row_min"], pc.sort_indices(firsts["__row_min"]))
+        yield from table.take(keep).to_batches()
+
+
 def distinct_trips(stream: DataFrame) -> DataFrame:
-    """Each distinct raw record once, as first seen (NULL equals NULL, NaN equals NaN)."""
-    keys = [f"_k{i}" for i in range(len(stream.columns))]
-    keyed = stream.select(
-        *[F.col(f"`{c}`") for c in stream.columns],
-        *[_normalised(c, f.dataType).alias(k) for c, f, k in zip(stream.columns, stream.schema.fields, keys)],
+    """Each distinct raw record once, as first seen (NULL equals NULL, NaN equals NaN).
+
+    Copies are first collapsed inside each task's Arrow batches, so a record
+    repeated across a large share of the input reaches the shuffle at most
+    once per batch; the stateful deduplication then keeps one copy overall.
+    """
+    local = stream.mapInArrow(_first_copies, stream.schema)
+    keys = [f"_k{i}" for i in range(len(local.columns))]
+    keyed = local.select(
+        *[F.col(f"`{c}`") for c in local.columns],
+        *[_normalised(c, f.dataType).alias(k) for c, f, k in zip(local.columns, local.schema.fields, keys)],
     )
-    return keyed.dropDuplicates(keys).select(*[F.col(f"`{c}`") for c in stream.columns])
+    return keyed.dropDuplicates(keys).select(*[F.col(f"`{c}`") for c in local.columns])
 
 
 def start_dedupe_stream(stream: DataFrame, sink: str, checkpoint: str,
