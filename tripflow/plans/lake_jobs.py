@@ -69,8 +69,8 @@ def load_lake_month(spark: SparkSession, lake_root: str, warehouse_path: str, mo
     The batch is staged (casts validated) before the month is touched. With
     ``quarantine`` (the default) rows dated outside the month are set aside
     under ``<warehouse>_quarantine/<month>`` and the loaded count is checked;
-    without it they are appended to their own months as the original loader
-    did.
+    without it they are appended to their own months (plain
+    delete-then-insert-all), which duplicates them on a rerun.
     """
     month = validate_month(month)
     lake = Lake(lake_root)

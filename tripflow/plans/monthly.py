@@ -118,7 +118,7 @@ def existing_warehouse(spark: SparkSession, tables_dir: str, root: str) -> str:
 
 
 def replace_warehouse_month(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
-    """Replace calendar ``month`` of the warehouse with batch ``month``, as the original load does.
+    """Replace calendar ``month`` of the warehouse with batch ``month``: delete the month, insert the whole batch.
 
     Every row of the month is deleted, then every batch row is inserted,
     including rows dated in other months (they are appended to those months,
