@@ -37,8 +37,7 @@ def shared_root(spark: SparkSession) -> str:
         )
     folder = tempfile.mkdtemp(prefix="tripflow-")
     spark.sparkContext.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
-    return folder
+    return spark.sparkContext.getCheckpointDir() or folder
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
