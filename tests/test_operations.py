@@ -78,3 +78,11 @@ def test_lake_listing_sizes_landed_months(spark, tiny, tmp_path):
     assert set(sizes) == landed
     for month, size in sizes.items():
         assert size == operations.landed_bytes(spark, lake.month_path("trips-raw", month)) > 0
+
+
+def test_landing_fails_when_source_month_is_missing(spark, tiny, tmp_path):
+    from tripflow.sources.lake import Lake
+    from tripflow.sources.tables import read_table
+    empty = read_table(spark, tiny, "raw_trips").filter("batch_month = '1999-01'")
+    with pytest.raises(RuntimeError, match="missing"):
+        operations.land_month(spark, empty, Lake(str(tmp_path)), "1999-01", min_landed_bytes=0)
