@@ -123,3 +123,22 @@ def test_dedupe_stream_collapses_a_hot_record(spark, tmp_path):
     batch = spark.createDataFrame(hot + others, RAW_TRIP_SCHEMA).dropDuplicates()
     assert streamed.count() == batch.count()
     assert same_rows(streamed, batch)
+
+
+def test_local_copy_filter_keeps_first_copies_in_order():
+    import pyarrow as pa
+    from tripflow.streaming.trips import _first_copies
+    # Made-up batches: NaN equals NaN, NULL differs from NaN, repeats across batches.
+    nan = float("nan")
+    batches = [
+        pa.record_batch({"k": [1, 1, 2, None], "x": [nan, nan, 1.0, nan]}),
+        pa.record_batch({"k": [1, 3, None, None], "x": [nan, 2.0, nan, None]}),
+        pa.record_batch({"k": [3, 4], "x": [2.0, 0.0]}),
+    ]
+    out = pa.Table.from_batches(list(_first_copies(iter(batches), memory_rows=2)))
+    rows = list(zip(out["k"].to_pylist(), out["x"].to_pylist()))
+    assert [(k, None if x is None else ("nan" if x != x else x)) for k, x in rows] == [
+        (1, "nan"), (2, 1.0), (None, "nan"),      # first batch: the second (1, NaN) is a copy
+        (1, "nan"), (3, 2.0), (None, None),        # (1, NaN) was evicted from the 2-row memory
+        (4, 0.0),                                  # (3, 2.0) is still remembered
+    ]

@@ -187,32 +187,46 @@ def _normalised(c: str, dtype) -> Column:
     return col
 
 
-def _first_copies(batches):
-    """Within each Arrow batch, keep the first copy of every identical row (order kept).
+# Distinct rows each task remembers while collapsing copies before the shuffle.
+LOCAL_MEMORY_ROWS = 20_000
 
-    Arrow groups NaN with NaN and keeps NULL apart from every value, so rows
-    merged here are also equal for the deduplication that follows.
+
+def _first_copies(batches, memory_rows: int = LOCAL_MEMORY_ROWS):
+    """Pass on each row unless an identical row already passed in this task recently.
+
+    Each Arrow batch is grouped together with the last ``memory_rows``
+    distinct rows the task passed on; only rows whose first occurrence lies
+    in the new batch go on, in arrival order. Arrow groups NaN with NaN and
+    keeps NULL apart from every value, so rows dropped here are also equal
+    for the deduplication that follows. Memory stays bounded by
+    ``memory_rows`` plus one batch.
     """
     import pyarrow as pa
     import pyarrow.compute as pc
 
+    recent = None
     for batch in batches:
-        if batch.num_rows < 2:
-            yield batch
+        if batch.num_rows == 0:
             continue
         table = pa.Table.from_batches([batch])
-        indexed = table.append_column("__row", pa.array(range(table.num_rows), pa.int64()))
+        offset = 0 if recent is None else recent.num_rows
+        combined = table if recent is None else pa.concat_tables([recent, table])
+        indexed = combined.append_column("__row", pa.array(range(combined.num_rows), pa.int64()))
         firsts = indexed.group_by(table.column_names, use_threads=False).aggregate([("__row", "min")])
-        keep = pc.take(firsts["__row_min"], pc.sort_indices(firsts["__row_min"]))
-        yield from table.take(keep).to_batches()
+        new = pc.filter(firsts["__row_min"], pc.greater_equal(firsts["__row_min"], offset))
+        passed = combined.take(pc.take(new, pc.sort_indices(new)))
+        yield from passed.to_batches()
+        kept = passed if recent is None else pa.concat_tables([recent, passed])
+        recent = kept.slice(max(0, kept.num_rows - memory_rows)).combine_chunks()
 
 
 def distinct_trips(stream: DataFrame) -> DataFrame:
     """Each distinct raw record once, as first seen (NULL equals NULL, NaN equals NaN).
 
-    Copies are first collapsed inside each task's Arrow batches, so a record
-    repeated across a large share of the input reaches the shuffle at most
-    once per batch; the stateful deduplication then keeps one copy overall.
+    Copies are first collapsed inside each task against the rows it passed
+    on recently, so a record repeated across a large share of the input
+    reaches the shuffle about once per task; the stateful deduplication then
+    keeps one copy overall.
     """
     local = stream.mapInArrow(_first_copies, stream.schema)
     keys = [f"_k{i}" for i in range(len(local.columns))]
