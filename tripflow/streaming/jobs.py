@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import logging
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -55,11 +57,31 @@ DAILY_TOTALS_SCHEMA = T.StructType([
 ])
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Start streams inside this block with ``partitions`` shuffle (and state) partitions.
+
+    A stream fixes its state partition count when it first starts and keeps
+    it in its checkpoint; each stream runs on its own copy of the session,
+    so the setting is restored as soon as the block ends.
+    """
+    if partitions is None:
+        yield
+        return
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
 def run_clean_stream(spark: SparkSession, landing: str, root: str,
-                     files_per_trigger: int = 1) -> tuple[DataFrame, DataFrame]:
+                     files_per_trigger: int = 1, partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Clean all arrived files; returns (cleaned rows, quarantined rows with reasons)."""
-    query = start_clean_stream(read_trip_stream(spark, landing, files_per_trigger),
-                               f"{root}/cleaned", f"{root}/quarantine", f"{root}/checkpoint")
+    with state_partitions(spark, partitions):
+        query = start_clean_stream(read_trip_stream(spark, landing, files_per_trigger),
+                                   f"{root}/cleaned", f"{root}/quarantine", f"{root}/checkpoint")
     query.awaitTermination()
     cleaned = read_batch_folders(spark, f"{root}/cleaned", CLEANED_SCHEMA)
     quarantined = read_batch_folders(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
@@ -67,17 +89,19 @@ def run_clean_stream(spark: SparkSession, landing: str, root: str,
 
 
 def run_zone_hour_stream(spark: SparkSession, landing: str, root: str,
-                         files_per_trigger: int = 1) -> DataFrame:
+                         files_per_trigger: int = 1, partitions: int | None = None) -> DataFrame:
     """Zone-hour metrics over all arrived files, maintained incrementally."""
     use_disk_backed_state(spark)
-    start_zone_hour_stream(read_trip_stream(spark, landing, files_per_trigger),
-                           f"{root}/zone_hours", f"{root}/checkpoint").awaitTermination()
+    with state_partitions(spark, partitions):
+        query = start_zone_hour_stream(read_trip_stream(spark, landing, files_per_trigger),
+                                       f"{root}/zone_hours", f"{root}/checkpoint")
+    query.awaitTermination()
     return read_change_log(spark, f"{root}/zone_hours", ["zone_id", "pickup_datetime"], ZONE_HOUR_SCHEMA)
 
 
 def run_zone_hour_stream_with_stops(spark: SparkSession, landing: str, root: str,
                                     stop_after_batches: int = 2, stops: int = 1,
-                                    files_per_trigger: int = 1, timeout_s: float = 600.0) -> DataFrame:
+                                    files_per_trigger: int = 1, timeout_s: float = 600.0, partitions: int | None = None) -> DataFrame:
     """The zone-hour stream stopped ``stops`` times mid-run and restarted from its checkpoint.
 
     Each interrupted run is stopped as soon as it has completed
@@ -88,8 +112,9 @@ def run_zone_hour_stream_with_stops(spark: SparkSession, landing: str, root: str
     use_disk_backed_state(spark)
     sink, checkpoint = f"{root}/zone_hours", f"{root}/checkpoint"
     for attempt in range(stops):
-        query = start_zone_hour_stream(read_trip_stream(spark, landing, files_per_trigger), sink, checkpoint,
-                                       available_now=False)
+        with state_partitions(spark, partitions):
+            query = start_zone_hour_stream(read_trip_stream(spark, landing, files_per_trigger), sink,
+                                           checkpoint, available_now=False)
         deadline = time.monotonic() + timeout_s
         while query.isActive and time.monotonic() < deadline:
             done = [p for p in query.recentProgress if p.get("numInputRows", 0) > 0]
@@ -98,31 +123,40 @@ def run_zone_hour_stream_with_stops(spark: SparkSession, landing: str, root: str
             time.sleep(0.2)
         query.stop()
         log.info("zone-hour stream: stop %d after %d batches", attempt + 1, len(query.recentProgress))
-    start_zone_hour_stream(read_trip_stream(spark, landing, files_per_trigger), sink, checkpoint).awaitTermination()
+    with state_partitions(spark, partitions):
+        query = start_zone_hour_stream(read_trip_stream(spark, landing, files_per_trigger), sink, checkpoint)
+    query.awaitTermination()
     return read_change_log(spark, sink, ["zone_id", "pickup_datetime"], ZONE_HOUR_SCHEMA)
 
 
 def run_daily_totals_stream(spark: SparkSession, landing: str, root: str,
-                            files_per_trigger: int = 1) -> DataFrame:
+                            files_per_trigger: int = 1, partitions: int | None = None) -> DataFrame:
     """Running per-day trips and fare revenue over all arrived files."""
     use_disk_backed_state(spark)
-    start_daily_totals_stream(read_trip_stream(spark, landing, files_per_trigger),
-                              f"{root}/daily", f"{root}/checkpoint").awaitTermination()
+    with state_partitions(spark, partitions):
+        query = start_daily_totals_stream(read_trip_stream(spark, landing, files_per_trigger),
+                                          f"{root}/daily", f"{root}/checkpoint")
+    query.awaitTermination()
     return read_change_log(spark, f"{root}/daily", ["day"], DAILY_TOTALS_SCHEMA)
 
 
-def run_dedupe_stream(spark: SparkSession, landing: str, root: str, files_per_trigger: int = 1) -> DataFrame:
+def run_dedupe_stream(spark: SparkSession, landing: str, root: str, files_per_trigger: int = 1,
+                      partitions: int | None = None) -> DataFrame:
     """Each distinct raw record among all arrived files, passed on once."""
     use_disk_backed_state(spark)
-    start_dedupe_stream(read_trip_stream(spark, landing, files_per_trigger),
-                        f"{root}/distinct", f"{root}/checkpoint").awaitTermination()
+    with state_partitions(spark, partitions):
+        query = start_dedupe_stream(read_trip_stream(spark, landing, files_per_trigger),
+                                    f"{root}/distinct", f"{root}/checkpoint")
+    query.awaitTermination()
     return read_file_sink(spark, f"{root}/distinct").select(*RAW_TRIP_SCHEMA.fieldNames())
 
 
 def run_watermarked_stream(spark: SparkSession, landing: str, root: str, lateness: str = "2 hours",
-                           files_per_trigger: int = 1) -> DataFrame:
+                           files_per_trigger: int = 1, partitions: int | None = None) -> DataFrame:
     """Zone-hours finalised so far under the lateness allowance (later trips dropped)."""
     use_disk_backed_state(spark)
-    start_watermarked_stream(read_trip_stream(spark, landing, files_per_trigger),
-                             f"{root}/final", f"{root}/checkpoint", lateness).awaitTermination()
+    with state_partitions(spark, partitions):
+        query = start_watermarked_stream(read_trip_stream(spark, landing, files_per_trigger),
+                                         f"{root}/final", f"{root}/checkpoint", lateness)
+    query.awaitTermination()
     return read_file_sink(spark, f"{root}/final")
