@@ -19,6 +19,7 @@ CASES = [
     (quality.reconcile_warehouse_month, quality.RECONCILE_WAREHOUSE_MONTH_SQL),
     (quality.vendor_rule_failures, quality.VENDOR_RULE_FAILURES_SQL),
     (quality.warehouse_reload_check, quality.WAREHOUSE_RELOAD_CHECK_SQL),
+    (quality.implausible_speed_trips, quality.IMPLAUSIBLE_SPEED_TRIPS_SQL),
 ]
 
 

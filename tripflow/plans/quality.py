@@ -275,6 +275,33 @@ def warehouse_reload_check(spark: SparkSession, tables_dir: str, year: int = 201
     return joined.select("month_start", *[v.alias(k) for k, v in cols.items()], status.alias("status"))
 
 
+# Implied average speeds (miles per hour) outside which a valid trip is implausible.
+MIN_PLAUSIBLE_MPH = 0.5
+MAX_PLAUSIBLE_MPH = 65.0
+
+
+def implausible_speed_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per batch month: valid trips whose distance and duration imply an implausible speed.
+
+    Cleaning checks distance and duration separately; a 90-mile trip in 3
+    minutes passes both. Speed is ``trip_distance / (trip_duration_minutes /
+    60)``; 'too_fast' above 65 mph, 'too_slow' below 0.5 mph. ``share`` is the
+    month's share of valid trips, half up to 6 decimals.
+    """
+    speed = F.col("trip_distance") / (F.col("trip_duration_minutes") / F.lit(60.0))
+    verdict = (F.when(speed > F.lit(MAX_PLAUSIBLE_MPH), "too_fast")
+               .when(speed < F.lit(MIN_PLAUSIBLE_MPH), "too_slow"))
+    per_month = valid_trips(spark, tables_dir).groupBy("batch_month").agg(
+        F.count(F.lit(1)).alias("valid_trips"),
+        F.count_if(verdict == "too_fast").alias("too_fast"),
+        F.count_if(verdict == "too_slow").alias("too_slow"),
+    )
+    long = per_month.unpivot(["batch_month", "valid_trips"], ["too_fast", "too_slow"], "verdict", "trips")
+    share = F.round(F.col("trips").cast("decimal(20,0)") / F.col("valid_trips").cast("decimal(20,0)"), 6)
+    return long.select("batch_month", "verdict", F.col("trips").cast("bigint"), "valid_trips",
+                       share.cast("decimal(8,6)").alias("share"))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _FAILS = {
@@ -406,3 +433,14 @@ WHERE batch_month LIKE '2016-%'
   AND NOT (strftime(pickup_datetime, '%Y-%m') LIKE '2016-%' AND strftime(pickup_datetime, '%Y-%m') > batch_month)
 """,
 )
+
+IMPLAUSIBLE_SPEED_TRIPS_SQL = with_valid("""
+SELECT batch_month, verdict, trips, valid_trips,
+       CAST(round(CAST(trips AS DECIMAL(20,0)) / CAST(valid_trips AS DECIMAL(20,0)), 6) AS DECIMAL(8,6)) AS share
+FROM (
+  SELECT batch_month, count(*) AS valid_trips,
+         count_if(trip_distance / (trip_duration_minutes / 60.0) > 65.0) AS too_fast,
+         count_if(trip_distance / (trip_duration_minutes / 60.0) < 0.5) AS too_slow
+  FROM valid GROUP BY 1) m
+UNPIVOT (trips FOR verdict IN (too_fast, too_slow))
+""")
