@@ -76,3 +76,19 @@ def test_approx_outliers_follow_rule(spark, tiny):
             assert r.trip_count > r.q3 + 1.5 * iqr
     exact = reports.zone_hour_outliers(spark, tiny)
     assert approx.columns == exact.columns
+
+
+def test_od_travel_times_rank_error(spark, odd):
+    trips = valid_trips(spark, odd).selectExpr(
+        "PULocationID AS pu", "DOLocationID AS do", "hour(tpep_pickup_datetime) AS h",
+        "trip_duration_minutes AS d").toPandas()
+    result = approximate.od_travel_times(spark, odd).toPandas()
+    assert len(result) == len(trips.groupby(["pu", "do", "h"]))
+    groups = {key: g.d for key, g in trips.groupby(["pu", "do", "h"])}
+    for row in result.itertuples():
+        values = groups[(row.pu_zone_id, row.do_zone_id, row.hour_of_day)]
+        n = len(values)
+        assert row.trips == n
+        for p, v in ((0.5, row.duration_p50), (0.9, row.duration_p90)):
+            assert v in set(values)
+            assert (values <= v).sum() >= (p - 0.01) * n and (values >= v).sum() >= (1 - p - 0.01) * n

@@ -63,3 +63,22 @@ def approx_zone_hour_outliers(spark: SparkSession, tables_dir: str) -> DataFrame
     rows = warehouse_rows(spark, tables_dir)
     return iqr_outliers(rows, "zone_id", "trip_count", approx_quartiles("trip_count", QUANTILE_ACCURACY),
                         keep=("zone_id", "pickup_datetime", "trip_count"))
+
+
+def od_travel_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pickup zone, drop-off zone and pickup hour of day: trips and typical durations.
+
+    ``duration_p50`` and ``duration_p90`` are trip durations (minutes) from a
+    bounded quantile summary per group, each one of the group's values within
+    a rank error of ``n / QUANTILE_ACCURACY``: the travel-time table behind
+    arrival estimates.
+    """
+    grouped = valid_trips(spark, tables_dir).groupBy(
+        F.col("PULocationID").alias("pu_zone_id"), F.col("DOLocationID").alias("do_zone_id"),
+        F.hour("tpep_pickup_datetime").alias("hour_of_day"),
+    ).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.percentile_approx("trip_duration_minutes", [0.5, 0.9], QUANTILE_ACCURACY).alias("_q"),
+    )
+    return grouped.select("pu_zone_id", "do_zone_id", "hour_of_day", "trips",
+                          F.col("_q")[0].alias("duration_p50"), F.col("_q")[1].alias("duration_p90"))
