@@ -56,3 +56,14 @@ def test_month_argument_is_validated(spark, tiny):
     for bad in ["2016-3", "2016-13", " 2016-03", "2016-03 ", "", None]:
         with pytest.raises(ValueError):
             monthly.clean_month(spark, tiny, bad)
+
+
+def test_a_month_without_raw_rows_empties_that_month(spark, tiny):
+    cleaned = monthly.clean_month(spark, tiny, "2017-01")
+    assert cleaned.count() == 0 and cleaned.columns[-1] == "trip_duration_minutes"
+    rolled = monthly.roll_up_month(spark, tiny, "2017-01")
+    assert rolled.count() == 0 and rolled.columns[0] == "zone_id"
+    loaded = monthly.load_month_with_quarantine(spark, tiny, "2017-01")
+    current = spark.read.parquet(f"{tiny}/aggregated_zones.parquet")
+    assert loaded.count() == current.filter(~F.col("pickup_datetime").between(
+        "2017-01-01 00:00:00", "2017-01-31 23:59:59.999999")).count()

@@ -24,6 +24,7 @@ from tripflow.sources.lake import (
     CLEANED,
     Lake,
     overwrite,
+    observed_rows,
     overwrite_single_sorted_file,
     read_month_files,
     write_with_count,
@@ -50,7 +51,7 @@ def clean_month_to_lake(raw: DataFrame, lake: Lake, month: str) -> dict[str, int
     counted = raw.observe(raw_seen, F.count(F.lit(1)).alias("rows"))
     path = lake.month_path(CLEANED, month)
     cleaned = write_with_count(clean_trips(counted), lambda df: overwrite(df, path), f"cleaned {month}")
-    raw_rows = int(raw_seen.get.get("rows", 0))
+    raw_rows = observed_rows(raw_seen)
     log.info("month %s: %d raw rows, %d cleaned rows", month, raw_rows, cleaned)
     return {"raw": raw_rows, "cleaned": cleaned}
 
@@ -66,7 +67,7 @@ def roll_up_month_to_lake(spark: SparkSession, lake: Lake, month: str) -> dict[s
         lambda df: overwrite_single_sorted_file(df, path, "pickup_datetime", "zone_id"),
         f"zone hours {month}",
     )
-    cleaned_rows = int(cleaned_seen.get.get("rows", 0))
+    cleaned_rows = observed_rows(cleaned_seen)
     log.info("month %s: %d cleaned rows read, %d zone-hour rows", month, cleaned_rows, rows)
     return {"cleaned": cleaned_rows, "zone_hours": rows}
 
