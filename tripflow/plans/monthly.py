@@ -114,7 +114,7 @@ def existing_warehouse(spark: SparkSession, tables_dir: str, root: str) -> str:
     """A warehouse at ``root/warehouse`` holding the rows of the ``aggregated_zones`` table."""
     path = f"{root}/warehouse"
     current = read_table(spark, tables_dir, "aggregated_zones").select(*WAREHOUSE_COLUMNS)
-    warehouse.create_table(spark, path, current)
+    warehouse.new_table(spark, path, current)
     return path
 
 
