@@ -201,3 +201,21 @@ def test_recommended_settings_scale_with_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 24
     assert int(huge["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (128 * 1024**2) + 1
     assert huge["spark.sql.adaptive.enabled"] == "true"
+
+
+def test_durations_and_keys_are_wall_clock_across_daylight_saving(spark):
+    from tripflow.functions import date_of, hour_bucket, month_key
+    from tripflow.operators.clean import trip_duration_minutes
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame(
+            [(dt.datetime(2016, 3, 13, 1, 59), dt.datetime(2016, 3, 13, 3, 1)),
+             (dt.datetime(2016, 11, 6, 1, 30), dt.datetime(2016, 11, 6, 1, 50))],
+            "p timestamp_ntz, d timestamp_ntz")
+        rows = df.select(trip_duration_minutes("p", "d").alias("m"), hour_bucket("d").alias("h"),
+                         date_of("p").alias("day"), month_key("p").alias("month")).collect()
+        assert [r.m for r in rows] == [62.0, 20.0]
+        assert rows[0].h == dt.datetime(2016, 3, 13, 3) and rows[1].h == dt.datetime(2016, 11, 6, 1)
+        assert [r.month for r in rows] == ["2016-03", "2016-11"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
