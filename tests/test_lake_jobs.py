@@ -48,3 +48,23 @@ def test_cli_rejects_bad_arguments():
     assert cli.main(["clean", "/nonexistent", "2016-3"]) == 1
     assert cli.main(["clean", "/nonexistent"]) == 1
     assert cli.main(["load", "/a", "/b", "2016-13"]) == 1
+
+
+def test_ingest_lands_only_missing_months(spark, odd, tmp_path):
+    from tripflow.sources.lake import Lake, RAW
+    source = str(tmp_path / "source")
+    raw = read_table(spark, odd, "raw_trips")
+    for i in range(1, 13):
+        month = f"2016-{i:02d}"
+        raw.filter(F.col("batch_month") == month).write.parquet(f"{source}/{month}.parquet")
+    lake = Lake(str(tmp_path / "lake"))
+    raw.filter(F.col("batch_month") == "2016-02").write.parquet(lake.month_path(RAW, "2016-02"))
+    result = {r.batch_month: r for r in lake_jobs.ingest_lake_months(
+        spark, lake.root, source + "/{month}.parquet", size_limit=0, min_landed_bytes=0).collect()}
+    assert not result["2016-02"].needs_ingest and result["2016-02"].rows_landed == 0
+    expected = raw.filter(F.col("batch_month") == "2016-05").count()
+    assert result["2016-05"].needs_ingest and result["2016-05"].rows_landed == expected
+    assert same_rows(spark.read.parquet(lake.month_path(RAW, "2016-05")), raw.filter(F.col("batch_month") == "2016-05"))
+    with pytest.raises(RuntimeError, match="missing"):
+        lake_jobs.ingest_lake_months(spark, str(tmp_path / "lake2"), source + "/{month}.parquet", year=2017,
+                                     size_limit=0, min_landed_bytes=0)

@@ -1,5 +1,6 @@
 """Command line for the lake pipeline: one stage for one month, or a year's backfill.
 
+    python -m tripflow.cli ingest   LAKE_ROOT SOURCE_PATTERN YEAR [--min-bytes N]
     python -m tripflow.cli clean    LAKE_ROOT YYYY-MM
     python -m tripflow.cli rollup   LAKE_ROOT YYYY-MM
     python -m tripflow.cli load     LAKE_ROOT WAREHOUSE YYYY-MM [--keep-strays]
@@ -21,6 +22,12 @@ from tripflow.functions import validate_month
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tripflow")
     sub = parser.add_subparsers(dest="command", required=True)
+    ingest = sub.add_parser("ingest")
+    ingest.add_argument("lake_root")
+    ingest.add_argument("source_pattern", help="source path of a month, with a {month} placeholder")
+    ingest.add_argument("year", type=int)
+    ingest.add_argument("--min-bytes", type=int, default=1_000_000,
+                        help="smallest acceptable landed file (default 1,000,000)")
     for name in ("clean", "rollup"):
         p = sub.add_parser(name)
         p.add_argument("lake_root")
@@ -47,7 +54,10 @@ def run(args: argparse.Namespace) -> None:
         validate_month(args.month)
     spark = SparkSession.builder.appName(f"tripflow-{args.command}").getOrCreate()
     try:
-        if args.command == "clean":
+        if args.command == "ingest":
+            lake_jobs.ingest_lake_months(spark, args.lake_root, args.source_pattern, args.year,
+                                         min_landed_bytes=args.min_bytes).show(12)
+        elif args.command == "clean":
             print(lake_jobs.clean_lake_month(spark, args.lake_root, args.month))
         elif args.command == "rollup":
             print(lake_jobs.roll_up_lake_month(spark, args.lake_root, args.month))

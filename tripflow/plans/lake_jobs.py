@@ -5,6 +5,7 @@ These are the jobs a scheduler runs month by month (or once for a year):
 * ``clean_lake_month``: ``trips-raw/M.parquet`` -> ``trips-cleaned/M.parquet``
 * ``roll_up_lake_month``: ``trips-cleaned/M.parquet`` -> ``trips-aggregated/M.parquet`` (one sorted file)
 * ``load_lake_month``: ``trips-aggregated/M.parquet`` -> warehouse month M
+* ``ingest_lake_months``: source files -> ``trips-raw/M.parquet`` for absent or undersized months
 * ``backfill_lake``: every month of a year in one plan
 
 Monthly raw files are read one by one with their own footer schema and
@@ -22,6 +23,7 @@ from tripflow.functions import validate_month
 from tripflow.operators.warehouse_rows import WAREHOUSE_COLUMNS, to_warehouse_rows
 from tripflow.plans.backfill import DEFAULT_YEAR, clean_all_to_lake, roll_up_all_to_lake, surviving_backfill_rows
 from tripflow.plans.monthly import clean_month_to_lake, roll_up_month_to_lake
+from tripflow.plans.operations import SIZE_LIMIT, audit_months, lake_listing, land_month, month_file_sizes
 from tripflow.sources import warehouse
 from tripflow.sources.lake import AGGREGATED, RAW, Lake, overwrite, read_month_files
 from tripflow.sources.tables import conform
@@ -98,3 +100,33 @@ def backfill_lake(spark: SparkSession, lake_root: str, warehouse_path: str,
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(warehouse.PARTITION).parquet(warehouse_path))
     return warehouse.read_table(spark, warehouse_path)
+
+
+def ingest_lake_months(spark: SparkSession, lake_root: str, source_pattern: str, year: int = DEFAULT_YEAR,
+                       size_limit: int = SIZE_LIMIT, min_landed_bytes: int = SIZE_LIMIT) -> DataFrame:
+    """Land the months of ``year`` whose raw file is absent or undersized in the lake.
+
+    ``source_pattern`` names each month's source file with a ``{month}``
+    placeholder (any path Spark reads, e.g. an upstream bucket). The lake's
+    raw layer is listed (paths and sizes only), every month needing ingest is
+    copied unchanged into ``trips-raw/<month>.parquet``, and the job fails if
+    a source month is missing or a landed file is below ``min_landed_bytes``.
+    Returns ``batch_month, needs_ingest, rows_landed``.
+    """
+    lake = Lake(lake_root)
+    try:
+        sizes = month_file_sizes(lake_listing(spark, lake.layer(RAW)))
+    except AnalysisException:
+        sizes = spark.createDataFrame([], "batch_month string, size_bytes bigint")
+    verdicts = audit_months(spark, sizes, year, size_limit)
+    months = sorted(r.batch_month for r in verdicts.filter("needs_ingest").select("batch_month").collect())
+    landed = []
+    for month in months:
+        try:
+            source = spark.read.parquet(source_pattern.format(month=month))
+        except AnalysisException as exc:
+            raise RuntimeError(f"source month {month} is missing: {source_pattern.format(month=month)}") from exc
+        landed.append((month, land_month(spark, source, lake, month, min_landed_bytes)))
+    counts = spark.createDataFrame(landed, "batch_month string, rows_landed bigint")
+    return verdicts.join(counts, "batch_month", "left").select(
+        "batch_month", "needs_ingest", F.coalesce(F.col("rows_landed"), F.lit(0).cast("bigint")).alias("rows_landed"))
