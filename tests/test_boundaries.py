@@ -97,6 +97,7 @@ def test_dropped_columns_ignore_case_and_absence(spark):
 
 
 def cleaned_row(zone, pickup, fare, distance, duration):
+    """A made-up cleaned trip with only the columns the roll-up reads."""
     return (zone, pickup, fare, distance, duration)
 
 
@@ -136,6 +137,7 @@ def test_rollup_golden(spark, tz, tmp_path):
 
 
 def warehouse_row(day, zone=1):
+    """A made-up warehouse row for the hour ``day``."""
     return (zone, day, 1, Decimal("10.00"), Decimal("1.00"), 10)
 
 
