@@ -34,17 +34,22 @@ def read_raw_month(spark: SparkSession, lake: Lake, month: str) -> DataFrame:
     return conform(spark.read.parquet(lake.month_path(RAW, validate_month(month))))
 
 
+def landed_months(spark: SparkSession, lake: Lake) -> set[str]:
+    """Months with a landed raw file, from one listing of the raw layer (paths and sizes only)."""
+    try:
+        listing = lake_listing(spark, lake.layer(RAW))
+    except AnalysisException:
+        return set()
+    return {r.batch_month for r in month_file_sizes(listing).select("batch_month").collect()}
+
+
 def read_raw_months(spark: SparkSession, lake: Lake, months: list[str]) -> DataFrame:
     """The landed raw files of ``months`` (absent ones skipped), conformed and combined.
 
     One scan per monthly file; the union only concatenates their partitions.
     """
-    frames = []
-    for month in months:
-        try:
-            frames.append(read_raw_month(spark, lake, month))
-        except AnalysisException:
-            continue
+    present = landed_months(spark, lake)
+    frames = [read_raw_month(spark, lake, month) for month in months if month in present]
     if not frames:
         raise FileNotFoundError(f"no raw files for {months[0]}..{months[-1]} in {lake.layer(RAW)}")
     combined = frames[0]
