@@ -83,8 +83,9 @@ def frequent_pre_tokens(documents: DataFrame, k: int = FREQUENT) -> list[str]:
     sketches = words.groupBy(F.pmod(F.spark_partition_id(), F.lit(64)).alias("part")).agg(
         F.expr(f"approx_top_k_accumulate(word, {2 * k})").alias("sketch")
     )
-    top = sketches.select(F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {2 * k}), {k})").alias("top"))
-    row = top.first()
+    # Grouping by a constant leaves out tasks without sketches, which can't be combined.
+    combined = sketches.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_combine(sketch, {2 * k})").alias("sketch"))
+    row = combined.select(F.expr(f"approx_top_k_estimate(sketch, {k})").alias("top")).first()
     return [item.item for item in row.top or []] if row else []
 
 
