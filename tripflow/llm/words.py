@@ -74,6 +74,15 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def hash_sums(data: np.ndarray, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Running sums and factors that give any stretch's hash: ``(sums[end] - sums[start]) * factors[start]``."""
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    terms = (_LOWER_CODES if lower else _CODES)[data]
+    terms *= _powers_of(_BASE, len(data))[: len(data)]
+    np.cumsum(terms, out=sums[1:])
+    return sums, _powers_of(_INVERSE, len(data) + 1)
+
+
 class Words(NamedTuple):
     """All words of a slice of texts, in order."""
 
@@ -100,11 +109,8 @@ def words_of(texts: pa.Array, lower: bool = False) -> Words:
     after[offsets[offsets > 0] - 1] = False
     starts = np.flatnonzero(inside & ~before)
     ends = np.flatnonzero(inside & ~after) + 1
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    terms = (_LOWER_CODES if lower else _CODES)[data]
-    terms *= _powers_of(_BASE, len(data))[: len(data)]
-    np.cumsum(terms, out=sums[1:])
-    hashes = (sums[ends] - sums[starts]) * _powers_of(_INVERSE, len(data))[starts]
+    sums, inverse = hash_sums(data, lower)
+    hashes = (sums[ends] - sums[starts]) * inverse[starts]
     return Words(mix(hashes), np.searchsorted(starts, offsets), starts, ends, data, offsets)
 
 
