@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.llm.tokens import frequent_pre_tokens
-from tripflow.llm.words import mix, words_of
+from tripflow.llm.words import mix, text_slices, words_of
 
 # Text in one block, in bytes.
 BLOCK_BYTES = 12 << 20
@@ -52,15 +52,20 @@ class Paths(NamedTuple):
     home: np.ndarray  # whether the entry's bucket counts the word itself
 
 
-def _paths(texts: pa.Array, buckets: int, frequent: np.ndarray) -> Paths:
-    """Paths of ``texts``; arcs from ``frequent`` words are spread over all buckets."""
-    found = words_of(texts, lower=True)
-    counts = np.diff(found.bounds)
+def _paths(block: pa.Table, buckets: int, frequent: np.ndarray) -> Paths:
+    """Paths of a block's texts; arcs from ``frequent`` words are spread over all buckets."""
+    hashes, counts = [], []
+    for batch in block.select(["text"]).to_batches():
+        for part in text_slices(batch, "text"):
+            found = words_of(part.column("text"), lower=True)
+            hashes.append(found.hashes)
+            counts.append(np.diff(found.bounds))
+    counts = np.concatenate(counts)
     ends = np.cumsum(counts + 1) - 1
     tokens = np.full(len(found.hashes) + len(counts), _END)
     inside = np.ones(len(tokens), dtype=bool)
     inside[ends] = False
-    tokens[inside] = found.hashes
+    tokens[inside] = np.concatenate(hashes)
     words, tokens = np.unique(tokens, return_inverse=True)
     # The token before a text's first one is the end of the text before.
     before = np.roll(tokens, 1)
@@ -107,7 +112,7 @@ def _ask(buckets: int, frequent: np.ndarray) -> Callable[[pa.Table], pa.Table]:
     """For one block: the states and arcs it needs of each bucket, with its own training counts."""
 
     def ask(block: pa.Table) -> pa.Table:
-        paths = _paths(block.column("text").combine_chunks(), buckets, frequent)
+        paths = _paths(block, buckets, frequent)
         learn = np.repeat(block.column("learn").to_numpy(), paths.sizes).astype(np.int64)
         word_counts = np.bincount(paths.tokens, learn, len(paths.words))
         arc_counts = np.bincount(paths.pairs, learn, len(paths.arcs))
@@ -175,7 +180,7 @@ def _read(buckets: int, frequent: np.ndarray) -> Callable[[pa.Table, pa.Table],
     """For one block: follow the automaton through its texts with the totals the buckets sent."""
 
     def read(block: pa.Table, answers: pa.Table) -> pa.Table:
-        paths = _paths(block.column("text").combine_chunks(), buckets, frequent)
+        paths = _paths(block, buckets, frequent)
         answers = answers.sort_by("bucket")
         size = len(paths.words)
         seen = np.bincount(paths.entries, _joined(answers.column("state_counts"), "<i8"), size)
