@@ -60,12 +60,12 @@ def _paths(block: pa.Table, buckets: int, frequent: np.ndarray) -> Paths:
             found = words_of(part.column("text"), lower=True)
             hashes.append(found.hashes)
             counts.append(np.diff(found.bounds))
-    counts = np.concatenate(counts)
+    hashes, counts = np.concatenate(hashes), np.concatenate(counts)
     ends = np.cumsum(counts + 1) - 1
-    tokens = np.full(len(found.hashes) + len(counts), _END)
+    tokens = np.full(len(hashes) + len(counts), _END)
     inside = np.ones(len(tokens), dtype=bool)
     inside[ends] = False
-    tokens[inside] = np.concatenate(hashes)
+    tokens[inside] = hashes
     words, tokens = np.unique(tokens, return_inverse=True)
     # The token before a text's first one is the end of the text before.
     before = np.roll(tokens, 1)
