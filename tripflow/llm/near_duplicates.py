@@ -10,7 +10,6 @@ slots are candidates, and candidates are compared by their shingle sets.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,13 +20,13 @@ from pyspark.sql import functions as F
 from tripflow.llm.storage import stored
 from tripflow.llm.words import mix, text_slices, window_hashes, words_of
 
-log = logging.getLogger("tripflow")
-
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # At similarity 0.8 all bands differ for one pair in 14,000.
 BANDS = 24
 BAND_SLOTS = 5
+# Rounds in which each text is compared with one other in a bucket.
+ONE_PARTNER_ROUNDS = 3
 _SLOTS = BANDS * BAND_SLOTS
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -112,52 +111,58 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             common = len(np.intersect1d(x, y, assume_unique=True))
             similar.append(common >= SIMILARITY * (len(x) + len(y) - common))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("leader"), pa.array(similar, pa.bool_())],
-            names=["doc_id", "leader", "similar"],
+            [batch.column("doc_id"), batch.column("other_id"), pa.array(similar, pa.bool_())],
+            names=["doc_id", "other_id", "similar"],
         )
 
 
 def similar_pairs(texts: DataFrame, banded: DataFrame) -> DataFrame:
-    """Pairs (``doc_id``, ``leader``) of similar texts that connect every group of them.
+    """Pairs (``doc_id``, ``other_id``) of similar texts that connect every group of them.
 
-    Within a bucket each member is compared with the lowest id only. Members that differ from
-    it go on without it, in finer buckets that agree on one more band, until none are left. So
-    a group of any size costs as many comparisons as it has members, and no pair is dropped.
+    In the first rounds each member of a bucket is compared with one other only, so a group
+    costs as many comparisons as it has members. Linked texts count as one group from then
+    on. Of what is left, the last round compares all pairs in a bucket whose groups still
+    differ: texts just below the similarity sought, and those linked through few others.
     """
-    spark = texts.sparkSession
-    pending = banded.select("doc_id", F.posexplode("bands").alias("band", "key")).select(
+    rows = banded.select("doc_id", F.posexplode("bands").alias("band", "key")).select(
         "doc_id", F.xxhash64("band", "key").alias("bucket")
     )
-    sets, found, rounds = None, None, 0
-    while True:
-        rounds += 1
-        leaders = pending.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count(F.lit(1)).alias("members"))
-        links = pending.join(leaders.where("members > 1").drop("members"), "bucket").where("doc_id != leader")
-        links = stored(links, "near-duplicate-links")
-        pairs = links.select("doc_id", "leader").distinct()
-        if sets is None:
-            ids = links.select("doc_id").union(links.select("leader")).distinct()
-            sets = stored(texts.join(ids, "doc_id", "left_semi").mapInArrow(_shingle_sets, "doc_id long, shingles binary"), "shingles")
-        others = sets.select(F.col("doc_id").alias("leader"), F.col("shingles").alias("other"))
-        compared = pairs.join(sets, "doc_id").join(others, "leader").select("doc_id", "leader", "shingles", "other")
-        judged = stored(compared.mapInArrow(_compare, "doc_id long, leader long, similar boolean"), "near-duplicate-pairs")
-        similar = judged.where("similar").select("doc_id", "leader")
-        found = similar if found is None else found.union(similar)
-        differing = links.join(judged.where("not similar"), ["doc_id", "leader"]).select("doc_id", "bucket")
-        left = differing.count()
-        log.info("near duplicates: round %d, %d bucket members go on", rounds, left)
-        if not left:
-            return found
-        finer = differing.join(banded, "doc_id").select("doc_id", "bucket", F.posexplode("bands").alias("band", "key"))
-        pending = finer.where(F.xxhash64("band", "key") != F.col("bucket")).select(
-            "doc_id", F.xxhash64("bucket", "band", "key").alias("bucket")
+    shared = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    pending = stored(rows.join(shared, "bucket", "left_semi"), "near-duplicate-buckets")
+    chosen = texts.join(pending.select("doc_id").distinct(), "doc_id", "left_semi")
+    sets = stored(chosen.mapInArrow(_shingle_sets, "doc_id long, shingles binary"), "near-duplicate-shingles")
+    others = sets.select(F.col("doc_id").alias("other_id"), F.col("shingles").alias("other"))
+    found = None
+    for round_ in range(ONE_PARTNER_ROUNDS + 1):
+        grouped = pending.withColumn("group", F.col("doc_id"))
+        if found is not None:
+            grouped = pending.join(group_links(found), "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
+        # The first partner is the lowest id, later ones are random.
+        order = F.xxhash64(F.lit(round_), F.col("doc_id")) if round_ else F.col("doc_id")
+        partner = F.min_by(F.struct(F.col("doc_id").alias("other_id"), F.col("group").alias("other_group")), order)
+        open_buckets = grouped.groupBy("bucket").agg(
+            F.min("group").alias("low"), F.max("group").alias("high"), partner.alias("partner")
         )
+        open_buckets = open_buckets.where("low != high").select("bucket", "partner.*")
+        if round_ == ONE_PARTNER_ROUNDS:
+            left = stored(grouped.join(open_buckets, "bucket", "left_semi"), "near-duplicate-rest")
+            open_buckets = left.select("bucket", F.col("doc_id").alias("other_id"), F.col("group").alias("other_group"))
+            grouped = left
+        differ = grouped.join(open_buckets, "bucket").where(F.col("group") != F.col("other_group"))
+        pairs = differ.select(
+            F.greatest("doc_id", "other_id").alias("doc_id"), F.least("doc_id", "other_id").alias("other_id")
+        ).distinct()
+        compared = pairs.join(sets, "doc_id").join(others, "other_id").select("doc_id", "other_id", "shingles", "other")
+        judged = stored(compared.mapInArrow(_compare, "doc_id long, other_id long, similar boolean"), "near-duplicate-pairs")
+        similar = judged.where("similar").select("doc_id", "other_id")
+        found = similar if found is None else found.union(similar)
+    return found
 
 
 def group_links(links: DataFrame) -> DataFrame:
     """``doc_id`` and ``group``, the lowest id linked with it directly or through others, for linked ids.
 
-    ``links`` holds pairs (``doc_id``, ``leader``). Each round hangs all neighbours of an id on
+    ``links`` holds pairs (``doc_id``, ``other_id``). Each round hangs all neighbours of an id on
     the lowest of them, first the higher ones, then the lower ones, until nothing changes.
     """
 
@@ -169,7 +174,7 @@ def group_links(links: DataFrame) -> DataFrame:
             hung = hung.union(lowest.select("a", F.col("low").alias("b")))
         return hung.where("a != b").distinct()
 
-    edges = links.select(F.greatest("doc_id", "leader").alias("a"), F.least("doc_id", "leader").alias("b"))
+    edges = links.select(F.greatest("doc_id", "other_id").alias("a"), F.least("doc_id", "other_id").alias("b"))
     edges = stored(edges.where("a != b").distinct(), "groups")
     mark = None
     while True:
