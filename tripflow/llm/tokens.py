@@ -27,7 +27,8 @@ LONGEST = 24
 # Pre-tokens a task remembers before it starts afresh.
 REMEMBERED = 400_000
 
-_PRE_TOKEN = re.compile(" +[^ ]*")
+# Spaces at the end of a text go with the pre-token before them.
+_PRE_TOKEN = re.compile(r" +[^ ]*(?: +\Z)?")
 _SPACE = "▁"
 
 
