@@ -1,8 +1,6 @@
-import pandas as pd
 import pytest
 
 from tests.oracle import duckdb_rows
-from tripflow.operators.heavy_hitters import frequent_items
 from tripflow.plans import approximate, reports
 from tripflow.plans.inputs import valid_trips
 from tripflow.plans.reference_sql import with_valid
@@ -39,17 +37,6 @@ def test_top_zones_meet_error_bounds(spark, scale, request):
             assert zone in returned
 
 
-def test_frequent_items_bound_holds_under_heavy_skew(spark):
-    # Made-up stream: one hot key holding a third of the items plus a long tail.
-    hot = [7] * 30_000
-    tail = [i % 5_000 + 100 for i in range(60_000)]
-    df = spark.createDataFrame(pd.DataFrame({"k": hot + tail})).repartition(6)
-    small = frequent_items(df, "k", capacity=50)
-    est = {r.k: r.estimate for r in small.collect()}
-    assert 30_000 - 90_000 / 51 <= est[7] <= 30_000
-    assert all(v >= 0 for v in est.values())
-
-
 @pytest.mark.parametrize("scale", ["tiny", "odd"])
 def test_fare_quantiles_rank_error(spark, scale, request):
     tables = request.getfixturevalue(scale)

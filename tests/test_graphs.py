@@ -65,3 +65,14 @@ def test_components_of_small_graph(spark):
 def test_zone_components_match_sql(spark, scale, request):
     tables = request.getfixturevalue(scale)
     assert_matches_sql(graphs.zone_components(spark, tables), tables, graphs.ZONE_COMPONENTS_SQL)
+
+
+def test_a_long_chain_is_one_component(spark):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(12)], "src long, dst long")
+    assert {r.component for r in connected_components(edges).collect()} == {0}
+
+
+def test_flow_rank_reports_missing_convergence(spark):
+    edges = spark.createDataFrame([(1, 2, 1), (2, 3, 5), (3, 1, 2), (3, 2, 1)], "src long, dst long, weight long")
+    with pytest.raises(RuntimeError, match="converge"):
+        flow_rank(edges, max_rounds=4)

@@ -1,3 +1,6 @@
+from datetime import datetime
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -5,7 +8,7 @@ from tripflow import cli
 from tripflow.plans import backfill, lake_jobs, monthly
 from tripflow.sources import warehouse
 from tripflow.sources.lake import Lake, RAW
-from tripflow.sources.tables import read_table
+from tripflow.sources.tables import read_raw_trips, read_table
 
 
 def same_rows(a, b):
@@ -40,8 +43,35 @@ def test_month_stages_match_table_jobs(spark, odd, drifted_lake, tmp_path):
 
 
 def test_backfill_reads_drifted_months(spark, odd, drifted_lake, tmp_path):
-    result = lake_jobs.backfill_lake(spark, drifted_lake.root, str(tmp_path / "wh"))
-    assert same_rows(result, backfill.backfill_corrected_year(spark, odd))
+    path = str(tmp_path / "wh")
+    older = spark.createDataFrame([(7, datetime(2015, 12, 24, h), 3, Decimal("9.50"), Decimal("2.10"), 12)
+                                   for h in range(20)], warehouse.WAREHOUSE_SCHEMA)
+    stale = spark.createDataFrame([(7, datetime(2016, 5, 1), 3, Decimal("9.50"), Decimal("2.10"), 12)],
+                                  warehouse.WAREHOUSE_SCHEMA)
+    warehouse.create_table(spark, path, older.union(stale))
+    result = lake_jobs.backfill_lake(spark, drifted_lake.root, path)
+    in_year = F.year("pickup_datetime") == 2016
+    expected = backfill.backfill_corrected_year(spark, odd)
+    assert same_rows(result.filter(in_year), expected.filter(in_year))
+    assert same_rows(result.filter(~in_year), older)
+    assert same_rows(spark.read.parquet(f"{path}_quarantine/2016"), expected.filter(~in_year))
+
+
+def test_backfill_needs_every_month(spark, drifted_lake, tmp_path):
+    with pytest.raises(FileNotFoundError, match="2017-01"):
+        lake_jobs.backfill_lake(spark, drifted_lake.root, str(tmp_path / "wh"), 2017)
+
+
+def test_rerun_empties_a_month_without_valid_trips(spark, odd, tmp_path):
+    lake = Lake(str(tmp_path))
+    raw = read_raw_trips(spark, odd)
+    backfill.roll_up_all_to_lake(backfill.clean_all_to_lake(raw, lake), lake)
+    broken = raw.withColumn("fare_amount", F.when(F.col("batch_month") != "2016-04", F.col("fare_amount")))
+    cleaned = backfill.clean_all_to_lake(broken, lake)
+    rolled = backfill.roll_up_all_to_lake(cleaned, lake)
+    for layer in (cleaned, rolled):
+        months = {r[0] for r in layer.select("batch_month").distinct().collect()}
+        assert "2016-04" not in months and len(months) == 11
 
 
 def test_cli_rejects_bad_arguments():

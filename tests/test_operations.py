@@ -3,11 +3,17 @@ import pytest
 from tests.oracle import assert_matches_sql
 from tripflow.plans import backfill, operations
 
+
+def ingest_small_months(spark, tables):
+    """Months of the test tables stay below the size a landed file normally needs."""
+    return operations.ingest_missing_months(spark, tables, min_landed_bytes=0)
+
+
 CASES = [
     (operations.audit_landed_files, operations.AUDIT_LANDED_FILES_SQL),
     (operations.read_month_part_files, operations.READ_MONTH_PART_FILES_SQL),
     (operations.resume_backfill, operations.RESUME_BACKFILL_SQL),
-    (operations.ingest_missing_months, operations.INGEST_MISSING_MONTHS_SQL),
+    (ingest_small_months, operations.INGEST_MISSING_MONTHS_SQL),
     (backfill.clean_all_months, backfill.CLEAN_ALL_MONTHS_SQL),
     (backfill.roll_up_all_months, backfill.ROLL_UP_ALL_MONTHS_SQL),
     (backfill.backfill_year, backfill.BACKFILL_YEAR_SQL),
@@ -43,7 +49,7 @@ def test_ingest_fails_below_landed_size_limit(spark, tiny):
 
 
 def test_run_month_entry_counts(spark, tiny):
-    rows = {r.stage: r.row_count for r in operations.run_month_entry(spark, tiny).collect()}
+    rows = {r.stage: r.row_count for r in operations.run_month_entry(spark, tiny, min_landed_bytes=0).collect()}
     from tripflow.plans import monthly
     assert rows["cleaned"] == monthly.clean_month(spark, tiny).count()
     assert rows["zone_hours"] == monthly.roll_up_month(spark, tiny).count()
@@ -71,7 +77,7 @@ def test_clean_all_months_equals_union_of_months(spark, tiny):
 def test_lake_listing_sizes_landed_months(spark, tiny, tmp_path):
     from tripflow.sources.lake import Lake
     lake = Lake(str(tmp_path))
-    result = operations.ingest_missing_months(spark, tiny, lake_root=lake.root)
+    result = operations.ingest_missing_months(spark, tiny, min_landed_bytes=0, lake_root=lake.root)
     landed = {r.batch_month for r in result.collect() if r.rows_landed > 0}
     sizes = {r.batch_month: r.size_bytes
              for r in operations.month_file_sizes(operations.lake_listing(spark, lake.root)).collect()}

@@ -20,6 +20,7 @@ CASES = [
     (quality.vendor_rule_failures, quality.VENDOR_RULE_FAILURES_SQL),
     (quality.warehouse_reload_check, quality.WAREHOUSE_RELOAD_CHECK_SQL),
     (quality.implausible_speed_trips, quality.IMPLAUSIBLE_SPEED_TRIPS_SQL),
+    (quality.late_arrival_profile, quality.LATE_ARRIVAL_PROFILE_SQL),
 ]
 
 

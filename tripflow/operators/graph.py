@@ -10,6 +10,7 @@ with a reliable checkpoint so it stays short and survives lost executors.
 from __future__ import annotations
 
 import logging
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -106,11 +107,13 @@ def flow_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
         else:
             x = third
         last_ratio, last_change = ratio, stats.change
+    else:
+        raise RuntimeError(f"flow rank did not converge in {max_rounds} rounds")
     total = x.agg(F.sum("x")).first()[0]
     return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component``: the smallest node id reachable from each node, ignoring direction.
 
     Labels start as the node ids and each round takes the smallest label
@@ -122,7 +125,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     undirected = cut_lineage(
         links.union(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
     labels = cut_lineage(nodes.select("node", F.col("node").alias("label")))
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         offered = undirected.join(labels.withColumnRenamed("node", "src"), "src").groupBy(
             F.col("dst").alias("node")).agg(F.min("label").alias("offered"))
         updated = labels.join(offered, "node", "left").select(

@@ -11,14 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripflow.operators.heavy_hitters import frequent_items
 from tripflow.operators.outliers import approx_quartiles, iqr_outliers
 from tripflow.plans.inputs import valid_trips, warehouse_rows
 
 # Relative standard deviation of the distinct-count sketch; 1% keeps a 5% bound at five sigma.
 DISTINCT_RSD = 0.01
 # Quantile summary accuracy: rank error at most n / QUANTILE_ACCURACY.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 1_000
 # Misra-Gries counters per task: estimates within N / 2001 (0.05% of N).
 TOP_ZONE_COUNTERS = 2000
 
@@ -33,13 +32,13 @@ def approx_distinct_od_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_top_zones(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    """The ``k`` busiest pickup zones by valid trips, from bounded-memory frequent-item counters."""
-    estimates = frequent_items(valid_trips(spark, tables_dir), "PULocationID", TOP_ZONE_COUNTERS)
-    best = estimates.orderBy(F.desc("estimate"), F.asc("PULocationID")).limit(k)
-    order = Window.orderBy(F.desc("estimate"), F.asc("PULocationID"))
-    return best.select(
-        F.col("PULocationID").alias("zone_id"),
-        F.col("estimate").alias("trips_estimate"),
+    """The ``k`` busiest pickup zones by valid trips, from Spark's frequent-item sketch."""
+    top = valid_trips(spark, tables_dir).agg(
+        F.expr(f"approx_top_k(PULocationID, {k}, {TOP_ZONE_COUNTERS})").alias("top"))
+    order = Window.orderBy(F.desc("count"), F.asc("item"))
+    return top.select(F.inline("top")).select(
+        F.col("item").alias("zone_id"),
+        F.col("count").alias("trips_estimate"),
         F.row_number().over(order).cast("int").alias("rank"),
     )
 

@@ -25,7 +25,7 @@ from tripflow.plans.backfill import DEFAULT_YEAR, clean_all_to_lake, roll_up_all
 from tripflow.plans.monthly import clean_month_to_lake, roll_up_month_to_lake
 from tripflow.plans.operations import SIZE_LIMIT, audit_months, lake_listing, land_month, month_file_sizes
 from tripflow.sources import warehouse
-from tripflow.sources.lake import AGGREGATED, RAW, Lake, overwrite, read_month_files
+from tripflow.sources.lake import AGGREGATED, RAW, Lake, overwrite, overwrite_partitions, read_month_files, replace_partitions
 from tripflow.sources.tables import conform
 
 
@@ -44,14 +44,14 @@ def landed_months(spark: SparkSession, lake: Lake) -> set[str]:
 
 
 def read_raw_months(spark: SparkSession, lake: Lake, months: list[str]) -> DataFrame:
-    """The landed raw files of ``months`` (absent ones skipped), conformed and combined.
+    """The landed raw files of ``months``, conformed and combined; an absent month is an error.
 
     One scan per monthly file; the union only concatenates their partitions.
     """
-    present = landed_months(spark, lake)
-    frames = [read_raw_month(spark, lake, month) for month in months if month in present]
-    if not frames:
-        raise FileNotFoundError(f"no raw files for {months[0]}..{months[-1]} in {lake.layer(RAW)}")
+    absent = sorted(set(months) - landed_months(spark, lake))
+    if absent:
+        raise FileNotFoundError(f"no raw files for {', '.join(absent)} in {lake.layer(RAW)}")
+    frames = [read_raw_month(spark, lake, month) for month in months]
     combined = frames[0]
     for frame in frames[1:]:
         combined = combined.unionByName(frame, allowMissingColumns=True)
@@ -90,20 +90,25 @@ def load_lake_month(spark: SparkSession, lake_root: str, warehouse_path: str, mo
 
 def backfill_lake(spark: SparkSession, lake_root: str, warehouse_path: str,
                   year: int = DEFAULT_YEAR) -> DataFrame:
-    """Clean, roll up and load every landed month of ``year`` into the warehouse in one plan.
+    """Clean, roll up and load every month of ``year`` into the warehouse in one plan.
 
     Month semantics follow month-by-month loading: a batch's rows dated in a
-    later month of the year are left out. Only the warehouse months that the
-    backfill writes are replaced.
+    later month of the year are left out. Exactly the year's twelve warehouse
+    months are replaced; rows dated in other years are set aside under
+    ``<warehouse>_quarantine/<year>``. A month without a raw file is an error.
     """
     lake = Lake(lake_root)
     months = [f"{year:04d}-{m:02d}" for m in range(1, 13)]
-    cleaned = clean_all_to_lake(read_raw_months(spark, lake, months), lake)
-    zone_hours = roll_up_all_to_lake(cleaned, lake)
+    cleaned = clean_all_to_lake(read_raw_months(spark, lake, months), lake, months)
+    cleaned = cleaned.filter(F.col("batch_month").isin(months))
+    zone_hours = roll_up_all_to_lake(cleaned, lake, months)
     rows = surviving_backfill_rows(zone_hours, year).withColumn(
         warehouse.PARTITION, F.format_string("%04d-%02d", F.year("pickup_datetime"), F.month("pickup_datetime")))
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(warehouse.PARTITION).parquet(warehouse_path))
+    inside = rows.filter(F.col(warehouse.PARTITION).isin(months))
+    replace_partitions(inside, warehouse_path, warehouse.PARTITION,
+                       lambda: overwrite_partitions(inside, warehouse_path, warehouse.PARTITION), months)
+    outside = rows.filter(~F.col(warehouse.PARTITION).isin(months)).select(*WAREHOUSE_COLUMNS)
+    overwrite(outside, f"{warehouse_path.rstrip('/')}_quarantine/{year:04d}")
     return warehouse.read_table(spark, warehouse_path)
 
 

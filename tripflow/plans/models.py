@@ -30,7 +30,7 @@ EVAL_MONTHS = ("2016-11", "2016-12")
 FORECAST_START = "2016-12-01 00:00:00"
 FORECAST_END = "2016-12-31 23:00:00"
 FORECAST_ZONES = 20
-HISTORY_WEEKS = 12
+HISTORY_START = "2016-01-01 00:00:00"
 
 
 def _features(trips: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def demand_forecast_zone_hours(spark: SparkSession, tables_dir: str) -> DataFram
     """Hourly December pickups in the 20 busiest zones, forecast from earlier trips only.
 
     The forecast for a zone, weekday and hour is the median count of that
-    weekday-hour over the last ``HISTORY_WEEKS`` weeks before December,
+    weekday-hour over all of the year before December,
     idle hours counting as zero: a seasonal profile that ignores one-off spikes.
     """
     trips = valid_trips(spark, tables_dir).select(
@@ -94,9 +94,8 @@ def demand_forecast_zone_hours(spark: SparkSession, tables_dir: str) -> DataFram
     counts = trips.join(zones, "zone_id", "left_semi").groupBy("zone_id", "hour").agg(
         F.count(F.lit(1)).alias("n"))
     start = datetime.strptime(FORECAST_START, "%Y-%m-%d %H:%M:%S")
-    past = (start - timedelta(weeks=HISTORY_WEEKS)).strftime("%Y-%m-%d %H:%M:%S")
     last = (start - timedelta(hours=1)).strftime("%Y-%m-%d %H:%M:%S")
-    past_grid = _hour_grid(zones, past, last)
+    past_grid = _hour_grid(zones, HISTORY_START, last)
     profile = (past_grid.join(counts, ["zone_id", "hour"], "left")
                .groupBy("zone_id", F.weekday("hour").alias("wd"), F.hour("hour").alias("hr"))
                .agg(F.percentile(F.coalesce(F.col("n"), F.lit(0)), 0.5).alias("forecast")))

@@ -161,7 +161,7 @@ def land_month(spark: SparkSession, source: DataFrame, lake: Lake, month: str,
 
 
 def ingest_missing_months(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR,
-                          size_limit: int = SIZE_LIMIT, min_landed_bytes: int = 0,
+                          size_limit: int = SIZE_LIMIT, min_landed_bytes: int = SIZE_LIMIT,
                           lake_root: str | None = None) -> DataFrame:
     """Land only the months whose raw file is absent or undersized; report rows landed per month.
 
@@ -187,7 +187,7 @@ def ingest_missing_months(spark: SparkSession, tables_dir: str, year: int = DEFA
 
 
 def run_month_entry(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH,
-                    min_landed_bytes: int = 0) -> DataFrame:
+                    min_landed_bytes: int = SIZE_LIMIT) -> DataFrame:
     """The per-month entry point: ingest if needed, clean, roll up and load one month.
 
     The month argument is validated before anything is read. Returns the
@@ -197,7 +197,7 @@ def run_month_entry(spark: SparkSession, tables_dir: str, month: str = DEFAULT_M
     month = validate_month(month)
     root = run_folder(spark, f"run_month_{month}")
     lake = Lake(f"{root}/lake")
-    verdict = audit_landed_files(spark, tables_dir).filter(F.col("batch_month") == month).first()
+    verdict = audit_landed_files(spark, tables_dir, int(month[:4])).filter(F.col("batch_month") == month).first()
     source = read_raw_trips(spark, tables_dir).filter(F.col("batch_month") == month)
     if verdict.needs_ingest:
         land_month(spark, source, lake, month, min_landed_bytes)

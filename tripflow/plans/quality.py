@@ -8,7 +8,7 @@ followed, where needed, by a join of already aggregated, small sides.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions import hour_bucket, in_month, month_key, month_start, validate_month
@@ -31,7 +31,7 @@ from tripflow.plans.reference_sql import (
     WAREHOUSE_ROWS_SQL,
     with_valid,
 )
-from tripflow.sources.lake import CLEANED, Lake, overwrite_partitions
+from tripflow.sources.lake import CLEANED, Lake, overwrite_partitions, replace_partitions
 from tripflow.sources.tables import RAW_TRIP_COLUMNS, read_raw_trips, read_table
 from tripflow.sources.workspace import run_folder
 
@@ -48,7 +48,8 @@ def quarantine_invalid_trips(spark: SparkSession, tables_dir: str, lake_root: st
     path = f"{lake.layer(CLEANED)}/quarantine"
     raw = read_raw_trips(spark, tables_dir)
     rejected = label_trips(raw).filter(F.col("reason").isNotNull())
-    overwrite_partitions(rejected, path, "batch_month")
+    replace_partitions(rejected, path, "batch_month",
+                       lambda: overwrite_partitions(rejected, path, "batch_month"))
     back = spark.read.parquet(path)
     return back.select(*RAW_TRIP_COLUMNS, "reason")
 
@@ -280,6 +281,24 @@ MIN_PLAUSIBLE_MPH = 0.5
 MAX_PLAUSIBLE_MPH = 65.0
 
 
+def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per meter vendor: valid trips by how many months after their pickup they were delivered.
+
+    ``months_late`` counts calendar months from the pickup's to the delivery month, negative
+    for pickups dated later. ``share_within`` is the share of the vendor's trips at most that
+    late, which sizes the lateness allowance of a stream. Only grouped rows are ranked.
+    """
+    trips = valid_trips(spark, tables_dir)
+    delivered = F.substring("batch_month", 1, 4).cast("int") * 12 + F.substring("batch_month", 6, 2).cast("int")
+    picked_up = F.year(PICKUP) * 12 + F.month(PICKUP)
+    counts = trips.groupBy(
+        F.col("VendorID").alias("vendor_id"), (delivered - picked_up).cast("int").alias("months_late")
+    ).agg(F.count(F.lit(1)).alias("trips"))
+    vendor = Window.partitionBy("vendor_id")
+    return counts.withColumn(
+        "share_within", F.sum("trips").over(vendor.orderBy("months_late")) / F.sum("trips").over(vendor))
+
+
 def implausible_speed_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per batch month: valid trips whose distance and duration imply an implausible speed.
 
@@ -434,6 +453,18 @@ WHERE batch_month LIKE '2016-%'
 """,
 )
 
+LATE_ARRIVAL_PROFILE_SQL = with_valid("""
+SELECT vendor_id, months_late, trips,
+       sum(trips) OVER (PARTITION BY vendor_id ORDER BY months_late) / sum(trips) OVER (PARTITION BY vendor_id)
+         AS share_within
+FROM (
+  SELECT VendorID AS vendor_id,
+         CAST(date_diff('month', date_trunc('month', tpep_pickup_datetime), CAST(batch_month || '-01' AS TIMESTAMP))
+              AS INTEGER) AS months_late,
+         count(*) AS trips
+  FROM valid GROUP BY 1, 2) t
+""")
+
 IMPLAUSIBLE_SPEED_TRIPS_SQL = with_valid("""
 SELECT batch_month, verdict, trips, valid_trips,
        CAST(round(CAST(trips AS DECIMAL(20,0)) / CAST(valid_trips AS DECIMAL(20,0)), 6) AS DECIMAL(8,6)) AS share

@@ -27,6 +27,7 @@ from tripflow.streaming.trips import (
     start_clean_stream,
     start_daily_totals_stream,
     start_dedupe_stream,
+    start_far_ahead_stream,
     start_watermarked_stream,
     start_zone_hour_stream,
     use_disk_backed_state,
@@ -153,10 +154,16 @@ def run_dedupe_stream(spark: SparkSession, landing: str, root: str, files_per_tr
 
 def run_watermarked_stream(spark: SparkSession, landing: str, root: str, lateness: str = "2 hours",
                            files_per_trigger: int = 1, partitions: int | None = None) -> DataFrame:
-    """Zone-hours finalised so far under the lateness allowance (later trips dropped)."""
+    """Zone-hours finalised so far under the lateness allowance (later trips dropped).
+
+    Trips dated far ahead of their delivery are kept under ``root/far_ahead``.
+    """
     use_disk_backed_state(spark)
     with state_partitions(spark, partitions):
         query = start_watermarked_stream(read_trip_stream(spark, landing, files_per_trigger),
                                          f"{root}/final", f"{root}/checkpoint", lateness)
+        aside = start_far_ahead_stream(read_trip_stream(spark, landing, files_per_trigger),
+                                       f"{root}/far_ahead", f"{root}/far_ahead_checkpoint")
     query.awaitTermination()
+    aside.awaitTermination()
     return read_file_sink(spark, f"{root}/final")

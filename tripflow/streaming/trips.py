@@ -148,18 +148,30 @@ def event_time(ts: Column | str) -> Column:
     return F.timestamp_seconds(F.unix_timestamp(ts))
 
 
+def is_far_ahead(max_ahead_days: int = 31) -> Column:
+    """Whether a pickup is dated more than ``max_ahead_days`` after its delivery month ends."""
+    month_end = F.add_months(F.to_date(F.concat(F.col("batch_month"), F.lit("-01"))), 1)
+    return F.to_date(F.col(PICKUP)) > F.date_add(month_end, max_ahead_days)
+
+
+def start_far_ahead_stream(stream: DataFrame, sink: str, checkpoint: str,
+                           available_now: bool = True) -> StreamingQuery:
+    """Append the valid trips that ``finalised_zone_hours`` sets aside to a Parquet file sink."""
+    writer = (clean_trips(stream).filter(is_far_ahead()).writeStream.outputMode("append")
+              .format("parquet").option("path", sink).option("checkpointLocation", checkpoint))
+    return _trigger(writer, available_now).start()
+
+
 def finalised_zone_hours(stream: DataFrame, lateness: str = "2 hours",
                          max_ahead_days: int = 31) -> DataFrame:
     """Zone-hour metrics emitted once per hour, after the watermark passes it (append mode).
 
     Trips arriving more than ``lateness`` behind the latest pickup seen are
     dropped. Pickups more than ``max_ahead_days`` after their delivery month
-    ends are set aside first: one mis-set meter clock would otherwise push
-    the watermark years ahead and drop every later trip.
+    ends are left to ``start_far_ahead_stream``: one mis-set meter clock would
+    otherwise push the watermark years ahead and drop every later trip.
     """
-    valid = clean_trips(stream)
-    month_end = F.add_months(F.to_date(F.concat(F.col("batch_month"), F.lit("-01"))), 1)
-    plausible = valid.filter(F.to_date(F.col(PICKUP)) <= F.date_add(month_end, max_ahead_days))
+    plausible = clean_trips(stream).filter(~is_far_ahead(max_ahead_days))
     timed = plausible.withColumn("_event", event_time(PICKUP)).withWatermark("_event", lateness)
     grouped = timed.groupBy(
         F.window("_event", "1 hour").alias("_w"),
