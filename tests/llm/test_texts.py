@@ -215,3 +215,27 @@ def test_pipeline_keeps_the_columns_until_the_last_stage(spark, tiny):
     result = corpus_pipeline.run(spark, tiny)
     assert [c for c in docs.columns if c != "text"] + ["token_ids", "verified"] == result.columns
     assert result.where("verified").count() == result.count() > 0
+
+
+def test_groups_match_all_pairs_near_the_threshold(spark, monkeypatch):
+    """Versions of one text, many just below the similarity sought, compared in blocks of a few texts."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 7)
+    rng = random.Random(5)
+    base = [f"w{n}" for n in range(150)]
+    texts = []
+    for _ in range(60):
+        words = list(base)
+        for at in rng.sample(range(150), rng.choice([1, 3, 4, 6])):
+            words[at] = f"x{rng.randrange(10**6)}"
+        texts.append(" ".join(words))
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(146)} for t in texts]
+    group = list(range(60))
+    for a in range(60):
+        for b in range(a):
+            if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r["group"] for r in near_duplicates.near_duplicate_groups(rows).collect()}
+    assert got == dict(enumerate(group))
+    assert 1 < len(set(group)) < 60

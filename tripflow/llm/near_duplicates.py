@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.llm.storage import stored
@@ -26,7 +26,10 @@ SIMILARITY = 0.8
 BANDS = 24
 BAND_SLOTS = 5
 # Rounds in which each text is compared with one other in a bucket.
-ONE_PARTNER_ROUNDS = 3
+ONE_PARTNER_ROUNDS = 2
+# Texts and bytes of shingles in a block; two blocks are compared at once.
+BLOCK_TEXTS = 500
+BLOCK_BYTES = 8 << 20
 _SLOTS = BANDS * BAND_SLOTS
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -116,54 +119,114 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def similar_pairs(texts: DataFrame, banded: DataFrame) -> DataFrame:
-    """Pairs (``doc_id``, ``other_id``) of similar texts that connect every group of them.
+def _common(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two different ones of ``sets`` share."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, code, texts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = texts[code] > 1
+    owner, code = owner[shared], np.unique(code[shared], return_inverse=True)[1]
+    order = np.argsort(code, kind="stable")
+    owner, code = owner[order], code[order]
+    common = np.zeros((len(sets), len(sets)), dtype=np.float32)
+    width = 4096
+    for low in range(0, int(code[-1]) + 1 if len(code) else 0, width):
+        start, stop = np.searchsorted(code, [low, low + width])
+        holds = np.zeros((len(sets), width), dtype=np.float32)
+        holds[owner[start:stop], code[start:stop] - low] = 1
+        common += holds @ holds.T
+    return common
+
+
+def _link_blocks(block: pa.Table) -> pa.Table:
+    """Link each text of two blocks with the lowest of those it is similar to, directly or through others."""
+    ids = block.column("doc_id").to_numpy()
+    order = np.argsort(ids)
+    column = block.column("shingles").combine_chunks()
+    sets = [np.frombuffer(column[int(i)].as_buffer(), dtype=np.uint32) for i in order]
+    sizes = np.array([len(s) for s in sets])
+    common = _common(sets)
+    similar = common >= SIMILARITY * (sizes[:, None] + sizes - common)
+    np.fill_diagonal(similar, True)
+    lowest = np.arange(len(sets))
+    while True:
+        lower = np.where(similar, lowest, len(sets)).min(axis=1)
+        if (lower == lowest).all():
+            break
+        lowest = lower
+    linked = lowest != np.arange(len(sets))
+    return pa.table({"doc_id": ids[order][linked], "other_id": ids[order][lowest[linked]]})
+
+
+def _links_in_blocks(left: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between texts of a bucket whose groups differ.
+
+    ``left`` holds the buckets' members with their ``group`` and ``low``, the bucket's lowest
+    group. A bucket is split into blocks, those of its lowest group apart. Every two blocks
+    meet in a task of bounded size, except two of the lowest group, which is linked already.
+    """
+    sized = left.join(sets.select("doc_id", F.octet_length("shingles").alias("bytes")), "doc_id")
+    rest, spread = F.col("group") != F.col("low"), F.xxhash64("doc_id")
+
+    def blocks(chosen: Column) -> Column:
+        return F.ceil(F.greatest(F.count_if(chosen) / BLOCK_TEXTS, F.sum(F.when(chosen, F.col("bytes"))) / BLOCK_BYTES))
+
+    # The same texts often meet in several buckets; one of these is enough.
+    buckets = sized.groupBy("bucket").agg(
+        blocks(rest).alias("rest"), blocks(~rest).alias("main"), F.count("*").alias("n"), F.bit_xor(spread).alias("texts")
+    ).dropDuplicates(["n", "texts"])
+    own = F.when(rest, F.pmod(spread, "rest")).otherwise(F.col("rest") + F.pmod(spread, "main"))
+    last = F.when(rest, F.col("rest") + F.col("main")).otherwise(F.col("rest")) - 1
+    placed = left.join(buckets, "bucket").select(
+        "bucket", "doc_id", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("other")
+    )
+    met = placed.select("bucket", "doc_id", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"))
+    return met.join(sets, "doc_id").groupBy("bucket", "one", "two").applyInArrow(_link_blocks, "doc_id long, other_id long")
+
+
+def similar_links(texts: DataFrame, banded: DataFrame) -> DataFrame:
+    """Links (``doc_id``, ``other_id``) that connect every group of similar texts.
 
     In the first rounds each member of a bucket is compared with one other only, so a group
     costs as many comparisons as it has members. Linked texts count as one group from then
-    on. Of what is left, the last round compares all pairs in a bucket whose groups still
-    differ: texts just below the similarity sought, and those linked through few others.
+    on. Buckets whose groups still differ hold texts just below the similarity sought, and
+    those linked through few others; these are compared in blocks.
     """
     rows = banded.select("doc_id", F.posexplode("bands").alias("band", "key")).select(
         "doc_id", F.xxhash64("band", "key").alias("bucket")
     )
     shared = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    pending = stored(rows.join(shared, "bucket", "left_semi"), "near-duplicate-buckets")
+    pending = stored(rows.join(shared, "bucket"), "near-duplicate-buckets")
     chosen = texts.join(pending.select("doc_id").distinct(), "doc_id", "left_semi")
     sets = stored(chosen.mapInArrow(_shingle_sets, "doc_id long, shingles binary"), "near-duplicate-shingles")
     others = sets.select(F.col("doc_id").alias("other_id"), F.col("shingles").alias("other"))
-    found = None
-    for round_ in range(ONE_PARTNER_ROUNDS + 1):
-        grouped = pending.withColumn("group", F.col("doc_id"))
-        if found is not None:
-            grouped = pending.join(group_links(found), "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
+    grouped, found = pending.withColumn("group", F.col("doc_id")), None
+    for round_ in range(ONE_PARTNER_ROUNDS):
         # The first partner is the lowest id, later ones are random.
-        order = F.xxhash64(F.lit(round_), F.col("doc_id")) if round_ else F.col("doc_id")
+        order = F.xxhash64(F.lit(round_), "bucket", "doc_id") if round_ else F.col("doc_id")
         partner = F.min_by(F.struct(F.col("doc_id").alias("other_id"), F.col("group").alias("other_group")), order)
-        open_buckets = grouped.groupBy("bucket").agg(
-            F.min("group").alias("low"), F.max("group").alias("high"), partner.alias("partner")
-        )
-        open_buckets = open_buckets.where("low != high").select("bucket", "partner.*")
-        if round_ == ONE_PARTNER_ROUNDS:
-            left = stored(grouped.join(open_buckets, "bucket", "left_semi"), "near-duplicate-rest")
-            open_buckets = left.select("bucket", F.col("doc_id").alias("other_id"), F.col("group").alias("other_group"))
-            grouped = left
-        differ = grouped.join(open_buckets, "bucket").where(F.col("group") != F.col("other_group"))
+        partners = grouped.groupBy("bucket").agg(partner.alias("partner")).select("bucket", "partner.*")
+        differ = grouped.join(partners, "bucket").where(F.col("group") != F.col("other_group"))
         pairs = differ.select(
             F.greatest("doc_id", "other_id").alias("doc_id"), F.least("doc_id", "other_id").alias("other_id")
         ).distinct()
         compared = pairs.join(sets, "doc_id").join(others, "other_id").select("doc_id", "other_id", "shingles", "other")
-        judged = stored(compared.mapInArrow(_compare, "doc_id long, other_id long, similar boolean"), "near-duplicate-pairs")
-        similar = judged.where("similar").select("doc_id", "other_id")
+        judged = compared.mapInArrow(_compare, "doc_id long, other_id long, similar boolean").where("similar")
+        similar = stored(judged.select("doc_id", "other_id"), "near-duplicate-pairs")
         found = similar if found is None else found.union(similar)
-    return found
+        # A bucket of two has been judged in full.
+        named = pending.where("members > 2").join(group_links(found), "doc_id", "left")
+        named = named.select("bucket", "doc_id", F.coalesce("group", "doc_id").alias("group"))
+        open_buckets = named.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+        grouped = stored(named.join(open_buckets.where("low != high"), "bucket"), "near-duplicate-rest")
+    return found.union(stored(_links_in_blocks(grouped, sets), "near-duplicate-links"))
 
 
 def group_links(links: DataFrame) -> DataFrame:
-    """``doc_id`` and ``group``, the lowest id linked with it directly or through others, for linked ids.
+    """``doc_id`` and ``group``, the lowest id linked with it directly or through others, for all but the lowest.
 
     ``links`` holds pairs (``doc_id``, ``other_id``). Each round hangs all neighbours of an id on
-    the lowest of them, first the higher ones, then the lower ones, until nothing changes.
+    the lowest of them, first the higher ones, then the lower ones, until every id hangs on
+    one that hangs on none.
     """
 
     def hang(pairs: DataFrame, lower: bool) -> DataFrame:
@@ -174,19 +237,22 @@ def group_links(links: DataFrame) -> DataFrame:
             hung = hung.union(lowest.select("a", F.col("low").alias("b")))
         return hung.where("a != b").distinct()
 
+    def settled(pairs: DataFrame) -> bool:
+        ends = pairs.select("a", F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+            pairs.select("b", F.lit(0), F.lit(1))
+        )
+        ends = ends.groupBy("a").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+        return ends.where("up > 1 or (up = 1 and down = 1)").count() == 0
+
     edges = links.select(F.greatest("doc_id", "other_id").alias("a"), F.least("doc_id", "other_id").alias("b"))
     edges = stored(edges.where("a != b").distinct(), "groups")
-    mark = None
-    while True:
+    while not settled(edges):
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         higher = hang(both, lower=False)
         # Higher neighbours hang on the lowest; ids that lost all links keep the one to it.
         kept = both.groupBy("a").agg(F.min("b").alias("b")).where("b < a")
         edges = stored(hang(higher.union(kept).distinct(), lower=True), "groups")
-        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == mark:
-            return edges.groupBy("a").agg(F.min("b").alias("group")).withColumnRenamed("a", "doc_id")
-        mark = now
+    return edges.select(F.col("a").alias("doc_id"), F.col("b").alias("group"))
 
 
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
@@ -208,7 +274,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     first = signed.join(
         copies.select(F.col("first").alias("doc_id"), "key", "key2"), ["doc_id", "key", "key2"], "left_semi"
     ).select("doc_id", "bands")
-    groups = group_links(similar_pairs(keyed.select("doc_id", "text"), first))
+    groups = group_links(similar_links(keyed.select("doc_id", "text"), first))
     named = copies.join(groups.withColumnRenamed("doc_id", "first"), "first", "left").select(
         "key", "key2", F.coalesce("group", "first").alias("group")
     )
