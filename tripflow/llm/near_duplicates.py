@@ -196,7 +196,9 @@ def similar_links(texts: DataFrame, banded: DataFrame) -> DataFrame:
     )
     shared = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     pending = stored(rows.join(shared, "bucket"), "near-duplicate-buckets")
-    chosen = texts.join(pending.select("doc_id").distinct(), "doc_id", "left_semi")
+    # Stored first, so that Spark knows their size and shuffles no texts where the ids are few.
+    candidates = stored(pending.select("doc_id").distinct(), "near-duplicate-candidates")
+    chosen = texts.join(candidates, "doc_id", "left_semi")
     sets = stored(chosen.mapInArrow(_shingle_sets, "doc_id long, shingles binary"), "near-duplicate-shingles")
     others = sets.select(F.col("doc_id").alias("other_id"), F.col("shingles").alias("other"))
     grouped, found = pending.withColumn("group", F.col("doc_id")), None
