@@ -128,6 +128,20 @@ def test_a_shared_passage_stays_with_its_first_document(documents, texts):
     assert got[35].text is None and got[5].removed == []
 
 
+def test_a_passage_within_a_line_goes_from_first_to_last_word(spark):
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choices("abcdefgh", k=9))
+    passage = " ".join(word() + "." * (k % 13 == 12) for k in range(60))
+    around = [[" ".join(word() for _ in range(5)) for _ in range(2)] for _ in range(4)]
+    rows = [(i, f"{a} {passage} {b}") for i, (a, b) in enumerate(around)] + [(8, "again " * 100), (9, f"{passage} so {passage}")]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = {r.doc_id: r for r in passages.remove_repeated_passages(table).collect()}
+    assert got[0].text == rows[0][1]
+    assert [got[i].text for i in (1, 2, 3)] == [" ".join(around[i]) for i in (1, 2, 3)]
+    assert [rows[1][1][s.start : s.end] for s in got[1].removed] == [passage]
+    assert got[8].text.split() == ["again"] * passages.RUN_WORDS and got[9].text == "so"
+
+
 def test_quality_measures_match_counts_by_hand(documents, texts):
     for r in line_quality.judge(documents).collect():
         words = (texts[r.doc_id] or "").encode().split()

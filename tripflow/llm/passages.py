@@ -1,178 +1,261 @@
-"""Remove passages that repeat across documents by hashing lines and their sentences.
+"""Remove passages that repeat across documents, wherever they begin and end.
 
-A unit is a line or, within a longer line, a run of whole sentences of at least
-``UNIT_WORDS`` words. Units are compared without regard to case and white space.
-The document with the lowest id keeps a unit; every other occurrence is removed.
+A run is ``RUN_WORDS`` words in a row, over line and sentence ends, compared without
+regard to case and white space. The document with the lowest id keeps a run; all words
+of its other occurrences are removed, so a longer passage goes from its first word to its last.
+
+Every run has a trigger: the lowest hash among the ``GRAM_WORDS``-word strings in it.
+Equal runs have equal triggers, so only runs whose trigger occurs twice are compared.
+
+Documents are dealt to blocks. A block asks buckets of hashes about each of its
+hashes once, so passages that very many documents share overload no task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tripflow.llm.words import Words, mix, text_slices, words_of
 
-# Fewest words of a unit that is removed by itself. A shorter rest of a line goes
-# only with the unit before it.
-UNIT_WORDS = 8
-# Fewest words of neighbouring repeated units that are removed. Shorter repeats, such as
-# licence lines and set phrases, are normal in documents that are not copied.
-REPEATED_WORDS = 20
-
-_BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
-_SENTENCE_END = np.zeros(256, dtype=bool)
-_SENTENCE_END[[ord(c) for c in ".!?"]] = True
-
-
-def _unit_ends(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Indexes after each unit's last word, and whether the unit begins a line."""
-    count = len(words.hashes)
-    newlines = np.concatenate([[0], np.cumsum(words.data == ord("\n"))])
-    next_start = np.append(words.starts[1:], len(words.data))
-    line_end = newlines[next_start] > newlines[words.ends]
-    line_end[words.bounds[1:][words.bounds[1:] > 0] - 1] = True
-    stops = np.flatnonzero(line_end | _SENTENCE_END[words.data[words.ends - 1]]) if count else np.zeros(0, dtype=int)
-    ends, opens = [], []
-    start, opening = 0, True
-    for stop, last in zip((stops + 1).tolist(), line_end[stops].tolist(), strict=True):
-        if last or stop - start >= UNIT_WORDS:
-            ends.append(stop)
-            opens.append(opening)
-            start, opening = stop, last
-    return np.array(ends, dtype=np.int64), np.array(opens, dtype=bool)
-
-
-def _unit_keys(words: Words, ends: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Two hashes for each unit: 0 for a short line, which is never removed."""
-    starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
-    lengths = ends - starts
-    short = lengths < UNIT_WORDS
-    keys = []
-    for base in _BASES:
-        place = np.arange(len(words.hashes)) - np.repeat(starts, lengths)
-        powers = np.full(int(lengths.max(initial=1)), base, dtype=np.uint64)
-        powers[0] = 1
-        powers = np.multiply.accumulate(powers)
-        key = mix(np.add.reduceat(words.hashes * powers[place], starts)) if len(ends) else words.hashes
-        # The short rest of a line counts together with the unit before it.
-        before = np.concatenate([[0], key[:-1]]).astype(np.uint64)
-        keys.append(np.where(short, np.where(opens, 0, mix(key + before * np.uint64(base))), key))
-    return keys[0], keys[1]
-
-
-def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in text_slices(batch, "text"):
-            words = words_of(part.column("text"), lower=True)
-            ends, opens = _unit_ends(words)
-            key, key2 = _unit_keys(words, ends, opens)
-            row = np.searchsorted(words.bounds, ends, side="left") - 1
-            used = key != 0
-            # Within a document only the first of equal units is sent on.
-            _, first = np.unique(key[used] ^ mix(row[used].astype(np.uint64)), return_index=True)
-            chosen = np.flatnonzero(used)[np.sort(first)]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    part.column("doc_id").take(pa.array(row[chosen])),
-                    pa.array(key[chosen].view(np.int64)),
-                    pa.array(key2[chosen].view(np.int64)),
-                ],
-                names=["doc_id", "key", "key2"],
-            )
-
-
-def _long_runs(repeated: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """``repeated`` without runs of fewer than ``REPEATED_WORDS`` words."""
-    run = np.cumsum(np.diff(repeated, prepend=False) != 0)
-    return repeated & (np.bincount(run, lengths)[run] >= REPEATED_WORDS)
-
-
-def _without(words: Words, row: int, units: range, cut: np.ndarray, ends: np.ndarray, opens: np.ndarray) -> tuple:
-    """A text without the units in ``cut``, and their original spans in code points."""
+# Fewest words of a repeated passage. Shorter repeats, such as licence lines and set
+# phrases, are normal in documents that are not copied.
+RUN_WORDS = 20
+GRAM_WORDS = 8
+# Text in one block, in bytes.
+BLOCK_BYTES = 8 << 20
+
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+_PLACE_BITS = np.uint64(32)
+_NO_ID = np.iinfo(np.int64).max
+
+
+def _string_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    """The hash of the ``width`` words from each place on, also across texts."""
+    total = np.zeros(max(len(words) - width + 1, 0), dtype=np.uint64)
+    for k in range(width):
+        total = total * _BASE + words[k : k + len(total)]
+    return mix(total)
+
+
+class _Runs(NamedTuple):
+    """All runs of a block's texts."""
+
+    starts: np.ndarray  # first word of each run, counted through the block
+    rows: np.ndarray
+    keys: np.ndarray
+    triggers: np.ndarray  # hash of each run's trigger
+    places: np.ndarray  # first word of the trigger
+
+
+def _runs(words: list[Words]) -> _Runs:
+    hashes = np.concatenate([np.zeros(0, dtype=np.uint64), *(w.hashes for w in words)])
+    counts = np.concatenate([np.zeros(0, dtype=np.int64), *(np.diff(w.bounds) for w in words)])
+    runs = np.maximum(counts - RUN_WORDS + 1, 0)
+    rows = np.repeat(np.arange(len(counts)), runs)
+    starts = np.arange(runs.sum()) + np.repeat(np.cumsum(counts) - counts - (np.cumsum(runs) - runs), runs)
+    grams = _string_hashes(hashes, GRAM_WORDS)
+    ranked = (grams >> _PLACE_BITS << _PLACE_BITS) | np.arange(len(grams), dtype=np.uint64)
+    lowest = ranked[: max(len(hashes) - RUN_WORDS + 1, 0)].copy()
+    for k in range(1, RUN_WORDS - GRAM_WORDS + 1):
+        np.minimum(lowest, ranked[k : k + len(lowest)], out=lowest)
+    places = (lowest[starts] & ((np.uint64(1) << _PLACE_BITS) - np.uint64(1))).astype(np.int64)
+    return _Runs(starts, rows, _string_hashes(hashes, RUN_WORDS)[starts], grams[places], places)
+
+
+_QUESTION = "block int, bucket int, keys binary, ids binary"
+_ANSWER = "block int, bucket int, others binary, first binary"
+
+
+def _dealt(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order of ``keys`` by bucket, and where each bucket begins."""
+    bucket = (keys >> np.uint64(20)) % np.uint64(buckets)
+    order = np.argsort(bucket, kind="stable")
+    return order, np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
+
+
+def _ask(block: int, keys: np.ndarray, ids: np.ndarray, buckets: int) -> pa.Table:
+    """A block's distinct ``keys``, each with the lowest id that has it, dealt to the buckets."""
+    order, ends = _dealt(keys, buckets)
+    parts = [order[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
+    return pa.table(
+        {
+            "block": pa.array([block] * buckets, pa.int32()),
+            "bucket": pa.array(range(buckets), pa.int32()),
+            "keys": pa.array([keys[p].astype("<u8").tobytes() for p in parts], pa.binary()),
+            "ids": pa.array([ids[p].astype("<i8").tobytes() for p in parts], pa.binary()),
+        }
+    )
+
+
+def _answer(questions: pa.Table) -> pa.Table:
+    """For one bucket: whether other blocks have a key too, and whether the asking block has its lowest id."""
+    questions = questions.sort_by("block")
+    keys = np.frombuffer(b"".join(questions.column("keys").to_pylist()), dtype="<u8")
+    ids = np.frombuffer(b"".join(questions.column("ids").to_pylist()), dtype="<i8")
+    order = np.lexsort((ids, keys))
+    new = np.diff(keys[order], prepend=~keys[order[:1]]) != 0
+    first = np.zeros(len(keys), dtype=np.uint8)
+    first[order] = new
+    others = np.zeros(len(keys), dtype=np.uint8)
+    others[order] = ~new | ~np.append(new[1:], True)
+    ends = np.cumsum([len(k.as_py()) // 8 for k in questions.column("keys")])[:-1]
+    return pa.table(
+        {
+            "block": questions.column("block"),
+            "bucket": questions.column("bucket"),
+            "others": pa.array([x.tobytes() for x in np.split(others, ends)], pa.binary()),
+            "first": pa.array([x.tobytes() for x in np.split(first, ends)], pa.binary()),
+        }
+    )
+
+
+def _told(answers: pa.Table, column: str, keys: np.ndarray, buckets: int) -> np.ndarray:
+    """One column of the answers in the order of ``keys``, as they were asked for."""
+    told = np.empty(len(keys), dtype=bool)
+    parts = answers.sort_by("bucket").column(column).to_pylist()
+    told[_dealt(keys, buckets)[0]] = np.frombuffer(b"".join(parts), dtype=np.uint8)
+    return told
+
+
+def _slices(block: pa.Table) -> list[pa.RecordBatch]:
+    return [part for batch in block.to_batches() for part in text_slices(batch, "text")]
+
+
+def _trigger_keys(runs: _Runs) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct triggers of a block, and whether each occurs twice in it."""
+    _, first = np.unique(runs.places, return_index=True)
+    keys, counts = np.unique(runs.triggers[first], return_counts=True)
+    return keys, counts > 1
+
+
+class _Compared(NamedTuple):
+    """The runs of a block that may occur twice."""
+
+    starts: np.ndarray
+    rows: np.ndarray
+    ids: np.ndarray  # of the run's document
+    keys: np.ndarray  # distinct
+    at: np.ndarray  # each run's place in ``keys``
+    lowest: np.ndarray  # lowest id in the block for each of ``keys``
+
+
+def _compared(block: pa.Table, runs: _Runs, answers: pa.Table, buckets: int) -> _Compared:
+    triggers, twice = _trigger_keys(runs)
+    twice = twice | _told(answers, "others", triggers, buckets)
+    chosen = np.flatnonzero(twice[np.searchsorted(triggers, runs.triggers)])
+    ids = block.column("doc_id").combine_chunks().fill_null(_NO_ID).to_numpy(zero_copy_only=False)[runs.rows[chosen]]
+    keys, at = np.unique(runs.keys[chosen], return_inverse=True)
+    lowest = np.full(len(keys), _NO_ID)
+    np.minimum.at(lowest, at, ids)
+    return _Compared(runs.starts[chosen], runs.rows[chosen], ids, keys, at, lowest)
+
+
+def _repeated_words(compared: _Compared, first: np.ndarray, count: int) -> np.ndarray:
+    """Which of a block's ``count`` words go; ``first`` tells the keys whose lowest id is in the block."""
+    begin = compared.starts.copy()
+    # A document keeps a run that no earlier one has where it comes first; a later
+    # occurrence that overlaps this place loses only what lies after it.
+    order = np.lexsort((compared.starts, compared.at, compared.rows))
+    new = np.ones(len(order), dtype=bool)
+    row, key = compared.rows[order], compared.at[order]
+    new[1:] = (row[1:] != row[:-1]) | (key[1:] != key[:-1])
+    source = np.empty_like(begin)
+    source[order] = begin[order][np.flatnonzero(new)][np.cumsum(new) - 1]
+    own = first[compared.at] & (compared.ids == compared.lowest[compared.at])
+    begin[own] = np.maximum(begin, source + RUN_WORDS)[own]
+    end = compared.starts + RUN_WORDS
+    gone = (begin < end) & ~(own & (source == compared.starts))
+    steps = np.bincount(begin[gone], minlength=count + 1) - np.bincount(end[gone], minlength=count + 1)
+    return np.cumsum(steps)[:count] > 0
+
+
+def _without(words: Words, row: int, gone: np.ndarray) -> tuple[str, list]:
+    """A text without the words in ``gone``, and the original spans of its passages in code points."""
     begin, end = words.offsets[row], words.offsets[row + 1]
     data = words.data[begin:end]
-    first, last = words.bounds[row], words.bounds[row + 1]
+    starts, ends = (x[words.bounds[row] : words.bounds[row + 1]] - begin for x in (words.starts, words.ends))
     keep = np.ones(len(data), dtype=bool)
     chars = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
     spans = []
-    for unit in units:
-        if not cut[unit]:
-            continue
-        a, b = (ends[unit - 1] if unit > units.start else first), ends[unit]
-        start, stop = words.starts[a] - begin, words.ends[b - 1] - begin
+    for a, b in np.flatnonzero(np.diff(gone.astype(np.int8), prepend=0, append=0)).reshape(-1, 2).tolist():
+        start, stop = starts[a], ends[b - 1]
         spans.append({"start": int(chars[start]), "end": int(chars[stop])})
-        # A unit takes along the white space after it, or before it within a line.
-        if opens[unit] or a == first:
-            stop = words.starts[b] - begin if b < last else len(data)
+        # A passage takes along the white space after it, or before it if it begins within a line.
+        if a == 0 or (data[ends[a - 1] : start] == ord("\n")).any():
+            stop = starts[b] if b < len(starts) else len(data)
         else:
-            start = words.ends[a - 1] - begin
+            start = ends[a - 1]
         keep[start:stop] = False
-    return data[keep].tobytes().decode(), spans
+    return "" if gone.all() else data[keep].tobytes().decode(), spans
 
 
 def remove_repeated_passages(documents: DataFrame) -> DataFrame:
-    """``documents`` with repeated units cut from ``text``, and ``removed``, their original places.
+    """``documents`` with repeated passages cut from ``text``, and ``removed``, their original places.
 
-    ``removed`` lists ``start`` and ``end`` of every unit cut, in code points of the original
-    text; a column of that name is replaced. The order is by ``doc_id``, nulls last. Repeats
-    within a text go too. Null texts stay null, texts without repeats stay as they are, and
-    rows with equal ids count as one document, so they lose no unit to each other.
+    ``removed`` lists ``start`` and ``end`` of every passage cut, in code points of the original
+    text; a column of that name is replaced. Documents count in the order of ``doc_id``, nulls last.
+    Repeats within a text go too. Null texts stay null, texts without repeats stay as they are, and
+    rows with equal ids count as one document, so they lose no passage to each other.
     """
     documents = documents.drop("removed")
-    units = documents.select("doc_id", "text").mapInArrow(_units, "doc_id long, key long, key2 long")
-    owners = units.groupBy("key", "key2").agg(F.min("doc_id").alias("doc_id"))
-    kept = owners.groupBy("doc_id").agg(F.collect_list("key").alias("kept_units"))
-    d, k = documents.alias("d"), kept.alias("k")
-    joined = d.join(k, F.col("d.doc_id").eqNullSafe(F.col("k.doc_id")), "left").select(
-        F.struct("d.*").alias("row"), F.col("d.text").alias("text"), "k.kept_units"
-    )
     names = documents.columns
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = max(1, math.ceil(size / BLOCK_BYTES))
+    # All uses of the dealt rows share one shuffle.
+    block = F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("block")
+    others = F.struct(*[F.col(f"`{n}`") for n in names if n != "text"]).alias("others")
+    rows = documents.select(block, "doc_id", "text", others)
+    dealt = rows.repartition(blocks, "block").groupBy("block")
+
+    def words_in(block: pa.Table) -> list[Words]:
+        return [words_of(part.column("text"), lower=True) for part in _slices(block)]
+
+    def ask_triggers(block: pa.Table) -> pa.Table:
+        keys, _ = _trigger_keys(_runs(words_in(block)))
+        return _ask(block.column("block")[0].as_py(), keys, np.zeros(len(keys), dtype=np.int64), blocks)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch, "text"):
-                words = words_of(part.column("text"), lower=True)
-                ends, opens = _unit_ends(words)
-                keys, _ = _unit_keys(words, ends, opens)
-                bounds = np.searchsorted(ends, words.bounds, side="right")
-                bounds[0] = 0
-                lengths = np.diff(ends, prepend=0)
-                texts, removed = [], []
-                owned = part.column("kept_units")
-                for row in range(part.num_rows):
-                    text = part.column("text")[row]
-                    mine = keys[bounds[row] : bounds[row + 1]]
-                    own = owned[row].values
-                    own = own.to_numpy().view(np.uint64) if own is not None else keys[:0]
-                    gone = (mine != 0) & ~np.isin(mine, own)
-                    _, first = np.unique(mine, return_index=True)
-                    again = np.ones(len(mine), dtype=bool)
-                    again[first] = False
-                    gone |= again & (mine != 0)
-                    gone = _long_runs(gone, lengths[bounds[row] : bounds[row + 1]]) if gone.any() else gone
-                    if gone.any():
-                        cut_here = np.zeros(len(keys), dtype=bool)
-                        cut_here[bounds[row] : bounds[row + 1]] = gone
-                        span = range(bounds[row], bounds[row + 1])
-                        shorter, spans = _without(words, row, span, cut_here, ends, opens)
-                        texts.append(shorter)
-                        removed.append(spans)
-                    else:
-                        texts.append(text.as_py())
-                        removed.append([])
-                rows = part.column("row")
-                columns = [pa.array(texts, pa.string()) if n == "text" else c for n, c in zip(names, rows.flatten(), strict=True)]
-                span_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(removed, span_type)], names=[*names, "removed"])
+    def ask_runs(block: pa.Table, answers: pa.Table) -> pa.Table:
+        compared = _compared(block, _runs(words_in(block)), answers, blocks)
+        return _ask(block.column("block")[0].as_py(), compared.keys, compared.lowest, blocks)
 
+    def cut(block: pa.Table, answers: pa.Table) -> pa.Table:
+        words = words_in(block)
+        about_triggers, about_runs = (answers.filter(pc.equal(answers.column("pass"), n)) for n in (1, 2))
+        compared = _compared(block, _runs(words), about_triggers, blocks)
+        first = _told(about_runs, "first", compared.keys, blocks)
+        gone = _repeated_words(compared, first, sum(len(w.hashes) for w in words))
+        texts, removed, at = [], [], 0
+        for part, known in zip(_slices(block), words, strict=True):
+            for row, text in enumerate(part.column("text")):
+                here = gone[at + known.bounds[row] : at + known.bounds[row + 1]]
+                shorter, spans = _without(known, row, here) if here.any() else (text.as_py(), [])
+                texts.append(shorter)
+                removed.append(spans)
+            at += len(known.hashes)
+        span_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+        others = block.column("others").combine_chunks()
+        columns = {n: pa.array(texts, pa.string()) if n == "text" else others.field(n) for n in names}
+        return pa.table(columns | {"removed": pa.array(removed, span_type)})
+
+    about_triggers = dealt.applyInArrow(ask_triggers, _QUESTION).groupBy("bucket").applyInArrow(_answer, _ANSWER)
+    about_runs = (
+        dealt.cogroup(about_triggers.groupBy("block"))
+        .applyInArrow(ask_runs, _QUESTION)
+        .groupBy("bucket")
+        .applyInArrow(_answer, _ANSWER)
+    )
+    answers = about_triggers.withColumn("pass", F.lit(1)).union(about_runs.withColumn("pass", F.lit(2)))
     span = StructType().add("start", "integer").add("end", "integer")
     schema = StructType(documents.schema.fields).add("removed", ArrayType(span))
-    return joined.mapInArrow(cut, schema)
+    return dealt.cogroup(answers.groupBy("block")).applyInArrow(cut, schema)
 
 
 def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
