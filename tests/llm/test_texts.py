@@ -142,6 +142,14 @@ def test_a_passage_within_a_line_goes_from_first_to_last_word(spark):
     assert got[8].text.split() == ["again"] * passages.RUN_WORDS and got[9].text == "so"
 
 
+def test_a_passage_of_short_lines_goes(spark):
+    rng = random.Random(9)
+    lines = "\n".join(" ".join("".join(rng.choices("abcdefgh", k=7)) for _ in range(6)) for _ in range(10))
+    rows = [(1, lines), (2, lines), (3, f"Before\n{lines}\nAfter")]
+    got = passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == {1: lines, 2: "", 3: "Before\nAfter"}
+
+
 def test_quality_measures_match_counts_by_hand(documents, texts):
     for r in line_quality.judge(documents).collect():
         words = (texts[r.doc_id] or "").encode().split()
