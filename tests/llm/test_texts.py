@@ -172,6 +172,30 @@ def test_boilerplate_lines_go_but_copies_stay(spark):
     assert len(got) == 80 and got[105] == f"{body[0]}\nmore"
 
 
+def test_boilerplate_is_found_in_heavy_templates_and_beside_near_copies(spark):
+    rng = random.Random(4)
+    prose = lambda count: " ".join("".join(rng.choices("abcdefgh", k=7)) for _ in range(count))
+    rows, templates = [], {}
+    for host in map(str, range(12)):
+        templates[host] = [prose(40) for _ in range(4)]
+        rows += [("\n".join([*templates[host], prose(40)]), host) for _ in range(60)]
+    page, line = [prose(20) for _ in range(15)], prose(10)
+
+    def near_copy():
+        words = [x.split() for x in page]
+        words[rng.randrange(15)][rng.randrange(20)] = prose(1)
+        return "\n".join([line, *map(" ".join, words)])
+
+    rows += [(near_copy(), "copies") for _ in range(400)] + [(near_copy(), "both") for _ in range(150)]
+    rows += [(f"{line}\n{prose(60)}", "both") for _ in range(100)]
+    table = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, source string")
+    verdicts = line_quality.judge(table).groupBy("host").agg(
+        F.count_if("kept").alias("kept"), F.min(F.size("boilerplate")).alias("least"), F.max(F.size("boilerplate")).alias("most")
+    )
+    got = {r.host: (r.kept, r.least, r.most) for r in verdicts.collect()}
+    assert got == {host: (0, 4, 4) for host in templates} | {"copies": (400, 0, 0), "both": (250, 1, 1)}
+
+
 def test_near_copies_share_a_group(documents):
     got = {r.doc_id: r["group"] for r in near_duplicates.near_duplicate_groups(documents).collect()}
     assert (got[30], got[31], got[32], got[37]) == (0, 1, 2, 35)

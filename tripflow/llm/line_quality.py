@@ -22,10 +22,13 @@ LEAST_WORDS = 50
 MOST_REPEATED = 0.5
 # Up to this many different repeated windows are looked up in a list.
 FEW_REPEATS = 24
-# A line is boilerplate if more documents of its host than this have it, and at
-# least this share of them are different documents rather than copies of one.
+# A line is boilerplate if more documents of its host than this have it, where
+# copies and near copies count as one document together.
 MOST_DOCUMENTS = 20
-LEAST_DIFFERENT = 0.5
+# So many of a text's three-word windows, those with the lowest hashes, stand for it. A text
+# is a near copy of others if they have all but this share of its windows.
+SAMPLE = 128
+LEAST_OWN = 1 / 7
 # A document is depleted if boilerplate makes up more than this share of its words.
 MOST_LOST = 0.5
 
@@ -109,22 +112,35 @@ def measure(documents: DataFrame, host: str = "source") -> DataFrame:
         "n_symbols",
         "n_dup_lines",
         F.when(F.col("any_repeat"), _repeated_words(F.col("repeats"))).otherwise(0).cast("long").alias("n_repeat_words"),
-        # Copies and near copies of a text mostly share its lowest window.
-        F.coalesce(F.array_min("windows"), F.col("text_key")).alias("content"),
+        F.transform(F.slice(F.sort_array(F.array_distinct("windows")), 1, SAMPLE), lambda w: F.hash(w)).alias("sample"),
         "lines",
     )
 
 
 def shared_lines(measured: DataFrame, most_documents: int = MOST_DOCUMENTS) -> DataFrame:
-    """Lines (``host``, ``line``) that more than ``most_documents`` documents of a host have, copies aside."""
-    lines = measured.select("host", "content", F.explode(F.array_distinct("lines.line")).alias("line"))
-    by_content = lines.groupBy("host", "line", "content").agg(F.count(F.lit(1)).alias("documents"))
-    by_line = by_content.groupBy("host", "line").agg(
-        F.sum("documents").alias("documents"), F.count(F.lit(1)).alias("different")
+    """Lines (``host``, ``line``) that more than ``most_documents`` different documents of a host have.
+
+    A text counts as one part in as many as there are near copies of it, itself included. Their
+    number is how many texts have its rarer windows, past the few that an edit may have changed.
+    """
+    # Hashes with the host in them also match where the host is null.
+    texts = measured.withColumn("text_id", F.xxhash64("host", "text_key"))
+    lines = texts.select("host", "text_id", F.explode(F.array_distinct("lines.line")).alias("line"))
+    lines = lines.withColumn("line_id", F.xxhash64("host", "line"))
+    often = lines.groupBy("line_id").agg(F.count(F.lit(1)).alias("documents")).where(F.col("documents") > most_documents)
+    hits = stored(lines.join(often, "line_id", "left_semi").distinct(), "shared-lines")
+    sampled = texts.join(hits.select("text_id").distinct(), "text_id", "left_semi").dropDuplicates(["text_id"])
+    windows = sampled.select("text_id", "host", F.explode("sample").alias("window"))
+    windows = windows.select("text_id", F.xxhash64("host", "window").alias("window_id"))
+    common = windows.groupBy("window_id").agg(F.count(F.lit(1)).alias("texts")).where(F.col("texts") > 1)
+    spread = windows.join(common, "window_id", "left").groupBy("text_id").agg(
+        F.sort_array(F.collect_list(F.coalesce("texts", F.lit(1)))).alias("texts")
+    )
+    copies = spread.select("text_id", F.get("texts", F.floor(F.size("texts") * LEAST_OWN).cast("int")).alias("copies"))
+    different = hits.join(copies, "text_id", "left").groupBy("host", "line").agg(
+        F.sum(1 / F.coalesce("copies", F.lit(1))).alias("different")
     )
-    return by_line.where(
-        (F.col("documents") > most_documents) & (F.col("different") >= LEAST_DIFFERENT * F.col("documents"))
-    ).select("host", "line")
+    return different.where(F.col("different") > most_documents).select("host", "line")
 
 
 def judge(documents: DataFrame, host: str = "source", most_documents: int = MOST_DOCUMENTS) -> DataFrame:
@@ -157,7 +173,7 @@ def judge(documents: DataFrame, host: str = "source", most_documents: int = MOST
     base_failed = (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     rows = rows.withColumn("lost_words", lost).withColumn("base_failed", base_failed)
     kept = ~F.col("base_failed") & (F.col("lost_words") <= MOST_LOST * F.col("n_words"))
-    return rows.withColumn("kept", kept).drop("content", "lines")
+    return rows.withColumn("kept", kept).drop("sample", "lines")
 
 
 def keep_good_documents(documents: DataFrame, host: str = "source", most_documents: int = MOST_DOCUMENTS) -> DataFrame:
