@@ -226,6 +226,16 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark):
     assert (got[8], got[9]) == ("", "plain text")
 
 
+def test_the_template_also_acts_inside_articles_and_without_names(spark):
+    inner = "<p>Text {0}</p><section>Read more of our stories</section><figure>Picture {0}</figure>"
+    rows = [(i, f"https://a.example/{i}", f"<body><article>{inner.format(i)}</article></body>") for i in range(8)]
+    rows += [(10 + i, f"https://b.example/{i}", f"<body>{inner.format(i)}</body>") for i in range(8)]
+    rows += [(20 + i, f"https://c.example/{i}", f"<body><article>{inner.format(0)}</article></body>") for i in range(8)]
+    got = {r.page_id: r.text for r in web_pages.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[3] == got[13] == "Text 3 Picture 3"
+    assert got[23] == "Text 0 Read more of our stories Picture 0"
+
+
 def test_mixture_meets_its_targets(documents, texts):
     rows = mixing.plan_mixture(documents, block_words=500).collect()
     again = mixing.plan_mixture(documents, block_words=500).collect()

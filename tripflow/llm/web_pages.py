@@ -103,12 +103,18 @@ def _outside(container: str) -> bool:
     return tag in _OUTSIDE or not _OUTSIDE_NAMES.isdisjoint(names)
 
 
+def _marked(container: str) -> bool:
+    return not _MAIN.isdisjoint(container.split("."))
+
+
 def main_text(blocks: list[Block], template_slots: frozenset[str]) -> str:
     """The blocks of the article in page order; ``template_slots`` are paths without text of their own."""
     inside = [b for b in blocks if not any(map(_outside, b.path))]
-    # Copies of one article may fill a host, so a marked article is never template.
-    article = [b for b in inside if not _MAIN.isdisjoint(part for c in b.path for part in c.split("."))]
-    return " ".join(b.text for b in article or inside if article or ">".join(b.path) not in template_slots)
+    article = [b for b in inside if any(map(_marked, b.path))]
+    kept = [b for b in article or inside if ">".join(b.path) not in template_slots]
+    # Copies of one article may fill a host, so an article whose own text is the same on all pages stays whole.
+    copied = any(_marked(b.path[-1]) and ">".join(b.path) in template_slots for b in article)
+    return " ".join(b.text for b in (article if copied or not kept and article else kept))
 
 
 def _slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
