@@ -41,6 +41,8 @@ DICTIONARY_BYTES = 64 << 10
 # Words (and their bytes) a task remembers before it starts afresh.
 REMEMBERED = 1_000_000
 REMEMBERED_BYTES = 32 << 20
+# UTF-8 bytes of text for each file. A task meets most of its words again, so large files save work.
+FILE_BYTES = 64 << 20
 # Ids read back at once, in bytes; a longer document makes a batch of its own.
 BATCH_BYTES = 8 << 20
 
@@ -56,6 +58,8 @@ class WordEncoder:
     """
 
     def __init__(self, tokenizer_json: str):
+        # Spark already runs a task on every core.
+        os.environ.setdefault("RAYON_NUM_THREADS", "1")
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self.kind = np.dtype("<u2" if self._tokenizer.get_vocab_size() < 1 << 16 else "<u4")
         words = ["Ab", "'s", "é", "́", "7", "7", "...", "b.", "'", "s", "<", "|x|>"]
@@ -126,10 +130,13 @@ class TokenFile:
         self._file.close()
 
 
-def _sample(documents: DataFrame) -> list[str]:
-    """The texts to learn a dictionary from: short ones, chosen by their hash."""
-    short = documents.select("text").where(F.length("text").between(1, SAMPLE_CHARS))
-    return [r.text for r in short.orderBy(F.xxhash64("text"), "text").limit(SAMPLE_TEXTS).collect()]
+def _sample(documents: DataFrame, short: int) -> list[str]:
+    """The texts to learn a dictionary from: some of the ``short`` ones there are, chosen by their hash."""
+    texts = documents.select("text", F.xxhash64("text").alias("order"))
+    # Tasks send little more than what is wanted.
+    one_in = max(1, short // (2 * SAMPLE_TEXTS))
+    texts = texts.where(F.length("text").between(1, SAMPLE_CHARS) & (F.pmod("order", F.lit(one_in)) == 0))
+    return [r.text for r in texts.orderBy("order", "text").limit(SAMPLE_TEXTS).collect()]
 
 
 def write_token_files(documents: DataFrame, tokenizer_path: str, end_id: int | None = None) -> str:
@@ -144,7 +151,9 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, end_id: int | N
         tokenizer_json = file.read()
     encoder = WordEncoder(tokenizer_json)
     end = b"" if end_id is None else np.array([end_id], encoder.kind).tobytes()
-    dictionary = train_dictionary([ids + end for ids in encoder.encode(_sample(documents))])
+    short = F.count_if(F.length("text").between(1, SAMPLE_CHARS))
+    text_bytes, short_texts = documents.agg(F.sum(F.octet_length("text").cast("long")), short).first()
+    dictionary = train_dictionary([ids + end for ids in encoder.encode(_sample(documents, short_texts))])
     folder = run_folder(spark, "token-ids")
     shared = spark.sparkContext.broadcast((tokenizer_json, dictionary))
 
@@ -188,7 +197,8 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, end_id: int | N
 
     rows = documents.select("doc_id", "text", F.xxhash64("text").alias("order"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    ordered = rows.repartitionByRange("doc_id", "order").sortWithinPartitions("doc_id", "order")
+    files = max(1, (text_bytes or 0) // FILE_BYTES)
+    ordered = rows.repartitionByRange(files, "doc_id", "order").sortWithinPartitions("doc_id", "order")
     written = ordered.mapInArrow(
         write, f"doc_id {id_type}, order long, last_id {id_type}, file string, n_documents long, n_tokens long"
     )
