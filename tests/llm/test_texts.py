@@ -8,6 +8,7 @@ import random
 
 import pytest
 import sentencepiece as spm
+from sentencepiece import sentencepiece_model_pb2
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -114,10 +115,45 @@ def test_token_counts_and_ids_equal_the_library(documents, texts, model_path):
     for i, text in texts.items():
         expected = model.encode(text or "")
         assert (counts[i].n_tokens, counts[i].over_limit) == (len(expected), len(expected) > 100)
-        assert ids[i].token_ids == expected and ids[i].verified
+        assert ids[i].token_ids == expected and ids[i].verified and ids[i].restored
         assert back[i] == (text or "")
 
 
+def _random_texts(count):
+    """Made-up texts full of spaces, the sign that stands for a space in the model, and control characters."""
+    rng = random.Random(11)
+    parts = ["▁", "▁▁", " ", "  ", "\n", "\t", "\x00", "\x1f", "\x85", "a", "the", "cab", "é", "語", "ab cd", "▁the"]
+    return ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(count)]
+
+
+def test_signs_for_spaces_count_as_the_library_counts_them(spark, model_path):
+    model, texts = spm.SentencePieceProcessor(model_file=model_path), _random_texts(4000)
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    counts = {r.doc_id: r.n_tokens for r in tokens.count_tokens(rows, model_path).collect()}
+    encoded = {r.doc_id: r for r in pieces.encode_texts(rows, model_path).collect()}
+    for i, expected in enumerate(model.encode(texts)):
+        assert (counts[i], encoded[i].token_ids) == (len(expected), expected), repr(texts[i])
+        assert encoded[i].verified and encoded[i].restored == (model.decode(expected) == texts[i]), repr(texts[i])
+
+
+def test_a_unigram_model_written_by_hand(spark, tmp_path):
+    proto = sentencepiece_model_pb2.ModelProto()
+    scored = {"▁": -2, "▁the": -3, "▁cab": -4, "the": -5, "ca": -5, "b": -6, "a": -6, "c": -6, "t": -7, "h": -7, "e": -7, "he": -6.5}
+    for piece, score, kind in [("<unk>", 0, 2), ("<s>", 0, 3), ("</s>", 0, 3), *((p, s, 1) for p, s in scored.items())]:
+        proto.pieces.add(piece=piece, score=score, type=kind)
+    proto.trainer_spec.model_type, proto.trainer_spec.unk_id = 1, 0
+    proto.normalizer_spec.add_dummy_prefix = proto.normalizer_spec.escape_whitespaces = True
+    proto.normalizer_spec.remove_extra_whitespaces = False
+    path = tmp_path / "unigram.model"
+    path.write_bytes(proto.SerializeToString())
+    model = spm.SentencePieceProcessor(model_file=str(path))
+    texts = ["the cab", "cabthe  theca", "", "ab", "the hatch ", " cache"]
+    got = pieces.encode_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), str(path))
+    assert {r.doc_id: (r.token_ids, r.verified, r.restored) for r in got.collect()} == {
+        i: (model.encode(t), True, True) for i, t in enumerate(texts)
+    }
+
+
 def test_a_shared_passage_stays_with_its_first_document(documents, texts):
     got = {r.doc_id: r for r in passages.remove_repeated_passages(documents).collect()}
     assert got[30].text == "" and got[0].text == texts[0]
@@ -269,7 +305,7 @@ def test_odd_and_empty_tables(odd, model_path, empty):
 def test_pipeline_keeps_the_columns_until_the_last_stage(spark, tiny):
     docs = spark.read.parquet(os.path.join(tiny, "documents.parquet"))
     result = corpus_pipeline.run(spark, tiny)
-    assert [c for c in docs.columns if c != "text"] + ["token_ids", "verified"] == result.columns
+    assert [c for c in docs.columns if c != "text"] + ["token_ids", "verified", "restored"] == result.columns
     assert result.where("verified").count() == result.count() > 0
 
 

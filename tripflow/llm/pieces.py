@@ -2,14 +2,15 @@
 
 The model file is read as a protobuf, and its normaliser, space marker, pieces,
 scores and byte fallback are rebuilt as a tokenizer. Pre-tokens a task has not
-met yet are encoded together, on several threads, by both libraries; the task
-remembers the token ids and whether the two agree.
+met yet are encoded together by both libraries and decoded again; the task
+remembers the token ids, whether the two agree and whether the text came back.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +20,9 @@ from pyspark.sql.types import ArrayType, IntegerType
 from sentencepiece import sentencepiece_model_pb2
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 
-from tripflow.llm.tokens import LONGEST, REMEMBERED, pre_tokens
+from tripflow.llm.tokens import ENCODED_AT_ONCE, LONGEST, REMEMBERED, SPACE, pre_tokens
 from tripflow.llm.words import text_slices
 
-_SPACE = "▁"
 _UNIGRAM, _BPE = 1, 2
 _CONTROL = 3
 
@@ -66,51 +66,73 @@ def rebuild_tokenizer(model: bytes) -> tuple[Tokenizer, bool]:
         steps += [normalizers.Strip(), normalizers.Replace(Regex(" {2,}"), " ")]
     if rules.add_dummy_prefix:
         steps.append(normalizers.Prepend(" "))
-    tokenizer.normalizer = normalizers.Sequence([*steps, normalizers.Replace(" ", _SPACE)])
+    tokenizer.normalizer = normalizers.Sequence([*steps, normalizers.Replace(" ", SPACE)])
     marker = [decoders.Strip(" ", 1, 0)] if rules.add_dummy_prefix else []
     tokenizer.decoder = decoders.Sequence(
-        [decoders.Replace(_SPACE, " "), decoders.ByteFallback(), decoders.Fuse(), *marker]
+        [decoders.Replace(SPACE, " "), decoders.ByteFallback(), decoders.Fuse(), *marker]
     )
     separate = (
         rules.add_dummy_prefix
         and not rules.remove_extra_whitespaces
         and not rules.precompiled_charsmap
-        and not any(_SPACE in piece.lstrip(_SPACE) for piece in ids)
+        and not any(SPACE in piece.lstrip(SPACE) for piece in ids)
     )
     return tokenizer, separate
 
 
+class Encoded(NamedTuple):
+    """Token ids as little-endian 32-bit integers, whether SentencePiece gives the same, and whether they decode to the text."""
+
+    ids: bytes
+    verified: bool
+    restored: bool
+
+
 class Encoder:
-    """Token ids of texts, as little-endian 32-bit integers, checked against the SentencePiece library."""
+    """Encodes texts with the rebuilt tokenizer and checks the result both ways."""
 
-    def __init__(self, model: bytes, threads: int = 2):
+    def __init__(self, model: bytes, threads: int = 1):
         os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
         self._tokenizer, self._separate = rebuild_tokenizer(model)
         self._checker = spm.SentencePieceProcessor(model_proto=model)
         self._known: dict[str, bytes] = {}
         self._wrong: set[str] = set()
-
-    def _encode(self, texts: list[str]) -> list[tuple[bytes, bool]]:
-        encoded = [e.ids for e in self._tokenizer.encode_batch(texts, add_special_tokens=False)]
-        expected = self._checker.encode(texts, num_threads=1) if texts else []
-        return [(np.array(a, dtype="<i4").tobytes(), a == b) for a, b in zip(encoded, expected, strict=True)]
-
-    def encode(self, texts: list[str]) -> list[tuple[bytes, bool]]:
-        """For each text its ids and whether both libraries agree on them."""
+        self._lossy: set[str] = set()
+
+    def _encode(self, texts: list[str]) -> Iterator[Encoded]:
+        for start in range(0, len(texts), ENCODED_AT_ONCE):
+            part = texts[start : start + ENCODED_AT_ONCE]
+            encoded = [e.ids for e in self._tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+            expected = self._checker.encode(part, num_threads=1)
+            decoded = self._tokenizer.decode_batch(encoded, skip_special_tokens=False)
+            for text, ids, same, back in zip(part, encoded, expected, decoded, strict=True):
+                yield Encoded(np.array(ids, dtype="<i4").tobytes(), ids == same, text == back)
+
+    def encode(self, texts: list[str]) -> list[Encoded]:
         if not self._separate:
-            return self._encode(texts)
+            return list(self._encode(texts))
         parts = [pre_tokens(text) for text in texts]
-        known = self._known
+        known, wrong, lossy = self._known, self._wrong, self._lossy
         if len(known) > REMEMBERED:
             known.clear()
-            self._wrong.clear()
+            wrong.clear()
+            lossy.clear()
         new = list({p for text in parts for p in text if p not in known})
         # The tokenizer itself puts a space before what it encodes.
-        for pre_token, (ids, same) in zip(new, self._encode([p[1:] for p in new]), strict=True):
-            known[pre_token] = ids
-            if not same:
-                self._wrong.add(pre_token)
-        results = [(b"".join(map(known.__getitem__, p)), not self._wrong or self._wrong.isdisjoint(p)) for p in parts]
+        for pre_token, result in zip(new, self._encode([p[1:] for p in new]), strict=True):
+            known[pre_token] = result.ids
+            if not result.verified:
+                wrong.add(pre_token)
+            if not result.restored:
+                lossy.add(pre_token)
+        results = [
+            Encoded(
+                b"".join(map(known.__getitem__, part)),
+                not wrong or wrong.isdisjoint(part),
+                SPACE not in text and (not lossy or lossy.isdisjoint(part)),
+            )
+            for text, part in zip(texts, parts, strict=True)
+        ]
         for pre_token in new:
             if len(pre_token) > LONGEST:
                 del known[pre_token]
@@ -118,15 +140,15 @@ class Encoder:
 
 
 def encode_texts(documents: DataFrame, model_path: str) -> DataFrame:
-    """``documents`` with ``token_ids`` in place of ``text``, and ``verified``.
+    """``documents`` with ``token_ids`` in place of ``text``, ``verified`` and ``restored``.
 
-    ``verified`` tells whether the SentencePiece library gives the same ids. No begin or end
-    tokens are added. A null text has no ids, like an empty one. Columns named ``token_ids``
-    or ``verified`` are replaced.
+    ``verified`` tells whether the SentencePiece library gives the same ids, ``restored``
+    whether they decode to exactly the text. No begin or end tokens are added. A null text has
+    no ids, like an empty one. Columns with these three names are replaced.
     """
     with open(model_path, "rb") as file:
         model = file.read()
-    others = [c for c in documents.columns if c not in ("text", "token_ids", "verified")]
+    others = [c for c in documents.columns if c not in ("text", "token_ids", "verified", "restored")]
     rows = documents.select(*[f"`{c}`" for c in others], "text")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,18 +156,20 @@ def encode_texts(documents: DataFrame, model_path: str) -> DataFrame:
         for batch in batches:
             for part in text_slices(batch, "text"):
                 results = encoder.encode([t or "" for t in part.column("text").to_pylist()])
-                offsets = np.concatenate([[0], np.cumsum([len(ids) // 4 for ids, _ in results])])
-                values = pa.array(np.frombuffer(b"".join(ids for ids, _ in results), dtype="<i4"))
+                offsets = np.concatenate([[0], np.cumsum([len(r.ids) // 4 for r in results])])
+                values = pa.array(np.frombuffer(b"".join(r.ids for r in results), dtype="<i4"))
                 yield pa.RecordBatch.from_arrays(
                     [
                         *part.columns[:-1],
                         pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values),
-                        pa.array([same for _, same in results], pa.bool_()),
+                        pa.array([r.verified for r in results], pa.bool_()),
+                        pa.array([r.restored for r in results], pa.bool_()),
                     ],
-                    names=[*others, "token_ids", "verified"],
+                    names=[*others, "token_ids", "verified", "restored"],
                 )
 
-    schema = rows.drop("text").schema.add("token_ids", ArrayType(IntegerType())).add("verified", "boolean")
+    schema = rows.drop("text").schema.add("token_ids", ArrayType(IntegerType()))
+    schema = schema.add("verified", "boolean").add("restored", "boolean")
     return rows.mapInArrow(encode, schema)
 
 

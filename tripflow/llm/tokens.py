@@ -24,18 +24,24 @@ from pyspark.sql import functions as F
 # a task's memory holds: 20,000 * 24 characters stay below 2 MB.
 FREQUENT = 20_000
 LONGEST = 24
-# Pre-tokens a task remembers before it starts afresh.
-REMEMBERED = 400_000
+# Pre-tokens a task remembers before it starts afresh, and those encoded at once.
+REMEMBERED = 300_000
+ENCODED_AT_ONCE = 4_096
 
 # Spaces at the end of a text go with the pre-token before them.
 _PRE_TOKEN = re.compile(r" +[^ ]*(?: +\Z)?")
-_SPACE = "▁"
+SPACE = "▁"
 
 
 def pre_tokens(text: str) -> list[str]:
-    """The pre-tokens of ``text``, each with its leading spaces; the first gets one more, as the model adds it."""
+    """The pre-tokens of ``text``, each with its leading spaces; the first gets one more, as the model adds it.
+
+    The model's own sign for a space counts as one.
+    """
     if not text:
         return []
+    if SPACE in text:
+        text = text.replace(SPACE, " ")
     if "  " in text or text[0] == " " or text[-1] == " ":
         return _PRE_TOKEN.findall(" " + text)
     return [" " + word for word in text.split(" ")]
@@ -46,7 +52,7 @@ def load_model(path: str) -> bytes:
     with open(path, "rb") as file:
         data = file.read()
     model = spm.SentencePieceProcessor(model_proto=data)
-    if any(_SPACE in model.id_to_piece(i).lstrip(_SPACE) for i in range(model.vocab_size())):
+    if any(SPACE in model.id_to_piece(i).lstrip(SPACE) for i in range(model.vocab_size())):
         raise ValueError(f"{path} has pieces that span spaces, so pre-tokens can't be counted one by one")
     return data
 
