@@ -154,26 +154,27 @@ def judge(documents: DataFrame, host: str = "source", most_documents: int = MOST
     as copies of one document and get the same verdict.
     """
     measured = stored(measure(documents, host), "line-quality")
-    own = measured.select("doc_id", "host", "text_key", F.explode("lines").alias("own")).select(
-        "doc_id", "host", "text_key", F.col("own.line").alias("line"), F.col("own.words").alias("words")
+    own = measured.select("doc_id", "host", "text_key", F.posexplode("lines").alias("at", "own")).select(
+        "doc_id", "host", "text_key", "at", F.col("own.line").alias("line"), F.col("own.words").alias("words")
     )
     o, s = own.alias("o"), shared_lines(measured, most_documents).alias("s")
     hits = o.join(s, F.col("o.host").eqNullSafe(F.col("s.host")) & (F.col("o.line") == F.col("s.line")))
-    found = hits.groupBy("o.doc_id", "o.host", "o.text_key").agg(F.collect_set("o.line").alias("boilerplate"))
-    m, f = measured.alias("m"), found.alias("f")
+    # A set of places, as repeated rows bring each line again.
+    places = F.collect_set(F.struct("o.at", "o.line", "o.words")).alias("places")
+    found = hits.groupBy("o.doc_id", "o.host", "o.text_key").agg(places)
+    f = found.alias("f")
     same = [F.col(f"m.{c}").eqNullSafe(F.col(f"f.{c}")) for c in ("doc_id", "host", "text_key")]
+    m = measured.drop("sample", "lines").alias("m")
+    lost = F.aggregate("f.places", F.lit(0), lambda total, x: total + x.words)
     rows = m.join(f, same[0] & same[1] & same[2], "left").select(
-        "m.*", F.coalesce("f.boilerplate", F.array().cast("array<long>")).alias("boilerplate")
-    )
-    lost = F.aggregate(
-        F.filter("lines", lambda x: F.array_contains(F.col("boilerplate"), x.line)),
-        F.lit(0),
-        lambda total, x: total + x.words,
+        "m.*",
+        F.coalesce(F.array_distinct("f.places.line"), F.array().cast("array<long>")).alias("boilerplate"),
+        F.coalesce(lost, F.lit(0)).alias("lost_words"),
     )
     base_failed = (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
-    rows = rows.withColumn("lost_words", lost).withColumn("base_failed", base_failed)
+    rows = rows.withColumn("base_failed", base_failed)
     kept = ~F.col("base_failed") & (F.col("lost_words") <= MOST_LOST * F.col("n_words"))
-    return rows.withColumn("kept", kept).drop("sample", "lines")
+    return rows.withColumn("kept", kept)
 
 
 def keep_good_documents(documents: DataFrame, host: str = "source", most_documents: int = MOST_DOCUMENTS) -> DataFrame:
