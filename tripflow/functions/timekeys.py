@@ -58,6 +58,13 @@ def hour_bucket(ts: Column | str) -> Column:
     )
 
 
+def wall_micros(ts: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to ``ts`` on the wall clock, with its fraction of a second."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    seconds = (ts - F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))).cast("interval second")
+    return (seconds.cast("decimal(18,6)") * 1_000_000).cast("bigint")
+
+
 def hour_of_day(ts: Column | str) -> Column:
     """Wall-clock hour 0-23 of ``ts``."""
     ts = F.col(ts) if isinstance(ts, str) else ts
