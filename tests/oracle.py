@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = (
     "raw_trips", "redelivered_trips", "aggregated_zones", "zone_shapes",
-    "lake_objects", "stage_runs",
+    "lake_objects", "stage_runs", "resent_trips", "trip_changes",
 )
 
 

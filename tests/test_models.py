@@ -17,7 +17,7 @@ def test_fare_model_beats_mean_fare(spark, small):
     valid = valid_trips(spark, small)
     for month, r in rows.items():
         assert r.rows == valid.filter(F.col("batch_month") == month).count()
-        assert r.rmse < 0.75 * r.baseline_rmse
+        assert r.rmse < 0.5 * r.baseline_rmse
 
 
 def test_demand_forecast_beats_same_hour_last_week(spark, small):
@@ -52,3 +52,11 @@ def test_demand_clusters_one_row_per_zone(spark, small):
     assert len(clusters) == zones == clusters.zone_id.nunique()
     assert clusters.cluster.between(0, 5).all()
     assert clusters.peak_weekday.between(1, 7).all() and clusters.peak_hour.between(0, 23).all()
+
+
+def test_trips_without_a_known_zone_or_rate_still_get_a_fare(spark, small):
+    trips = valid_trips(spark, small)
+    model = models.fare_pipeline().fit(models._features(trips))
+    strange = trips.limit(5).withColumn("RatecodeID", F.lit(None).cast("double")).withColumn("PULocationID", F.lit(-7).cast("long"))
+    fares = [r.prediction for r in model.transform(models._features(strange)).collect()]
+    assert len(fares) == 5 and all(0 < f < 500 for f in fares)

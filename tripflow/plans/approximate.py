@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tripflow.operators.outliers import approx_quartiles, iqr_outliers
 from tripflow.plans.inputs import valid_trips, warehouse_rows
+from tripflow.sources.workspace import run_folder
 
 # Relative standard deviation of the distinct-count sketch; 1% keeps a 5% bound at five sigma.
 DISTINCT_RSD = 0.01
@@ -21,6 +22,9 @@ QUANTILE_ACCURACY = 1_000
 # Misra-Gries counters per task: estimates within N / 2001 (0.05% of N).
 TOP_ZONE_COUNTERS = 2000
 
+# Theta sketches keep up to 2**16 pairs: exact up to there, then within 0.4% (one standard error).
+PAIR_SKETCH_LOG2 = 16
+
 
 def approx_distinct_od_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct (pickup zone, drop-off zone) pairs and exact trips per batch month."""
@@ -81,3 +85,32 @@ def od_travel_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     return grouped.select("pu_zone_id", "do_zone_id", "hour_of_day", "trips",
                           F.col("_q")[0].alias("duration_p50"), F.col("_q")[1].alias("duration_p90"))
+
+
+def store_pair_sketches(trips: DataFrame) -> DataFrame:
+    """One stored summary of the (pickup zone, drop-off zone) pairs per ``batch_month``, read back."""
+    pair = F.xxhash64("PULocationID", "DOLocationID").alias("pair")
+    sketch = F.expr(f"theta_sketch_agg(pair, {PAIR_SKETCH_LOG2})").alias("pairs")
+    path = run_folder(trips.sparkSession, "zone-pairs")
+    trips.select("batch_month", pair).groupBy("batch_month").agg(sketch).write.parquet(path)
+    return trips.sparkSession.read.parquet(path)
+
+
+def pair_turnover(sketches: DataFrame) -> DataFrame:
+    """Pairs of each month, and those new and lost since the latest earlier month, from stored summaries alone."""
+    def estimate(sketch: str):
+        return F.expr(f"theta_sketch_estimate({sketch})").cast("double")
+
+    # One row per month, so a single ordered pass holds few rows.
+    months = sketches.withColumn("before", F.lag("pairs").over(Window.orderBy("batch_month")))
+    return months.select(
+        "batch_month",
+        estimate("pairs").alias("pairs"),
+        F.when(F.col("before").isNotNull(), estimate("theta_difference(pairs, before)")).alias("new_pairs"),
+        F.when(F.col("before").isNotNull(), estimate("theta_difference(before, pairs)")).alias("lost_pairs"),
+    )
+
+
+def zone_pair_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pickup-to-drop-off zone pairs that appear and vanish from month to month, estimated."""
+    return pair_turnover(store_pair_sketches(valid_trips(spark, tables_dir)))

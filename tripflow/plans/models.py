@@ -13,7 +13,7 @@ from datetime import datetime, timedelta
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Interaction, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +25,8 @@ from tripflow.operators.joins import broadcast_if_small
 from tripflow.plans.inputs import valid_trips, warehouse_rows
 from tripflow.sources.workspace import cut_lineage
 
+# Rate code of ordinary metered trips.
+STANDARD_RATE = 1
 TRAIN_LAST_MONTH = "2016-10"
 EVAL_MONTHS = ("2016-11", "2016-12")
 FORECAST_START = "2016-12-01 00:00:00"
@@ -34,25 +36,34 @@ HISTORY_START = "2016-01-01 00:00:00"
 
 
 def _features(trips: DataFrame) -> DataFrame:
-    """The allowed predictors: distance, duration, both zones, pickup hour and weekday."""
+    """The predictors: distance, duration, rate code, both zones, pickup hour and weekday.
+
+    A trip without a rate code counts as metered at the standard rate.
+    """
     return trips.select(
         "batch_month", "fare_amount", "trip_distance", F.col(DURATION).alias("duration"),
         F.col("PULocationID").cast("string").alias("pu"), F.col("DOLocationID").cast("string").alias("do"),
         F.hour(PICKUP).cast("string").alias("hour"), F.weekday(PICKUP).cast("string").alias("weekday"),
+        F.coalesce(F.col("RatecodeID").cast("int"), F.lit(STANDARD_RATE)).cast("string").alias("rate"),
     )
 
 
 def fare_pipeline() -> Pipeline:
-    """Least-squares fare model: distance, duration and one-hot zones, hour and weekday."""
-    cats = ["pu", "do", "hour", "weekday"]
+    """Least-squares fare model: slopes for distance and duration per rate code, and one-hot zones, hour and weekday.
+
+    Flat fares and metered ones differ in what a mile or a minute adds, so each rate code has
+    slopes of its own. Values that training never saw add nothing to a prediction.
+    """
+    cats = ["pu", "do", "hour", "weekday", "rate"]
     index = StringIndexer(inputCols=cats, outputCols=[f"{c}_i" for c in cats], handleInvalid="keep")
     onehot = OneHotEncoder(inputCols=[f"{c}_i" for c in cats], outputCols=[f"{c}_v" for c in cats],
                            handleInvalid="keep")
-    assemble = VectorAssembler(inputCols=["trip_distance", "duration", *[f"{c}_v" for c in cats]],
-                               outputCol="features")
+    metered = VectorAssembler(inputCols=["trip_distance", "duration"], outputCol="metered")
+    by_rate = Interaction(inputCols=["rate_v", "metered"], outputCol="by_rate")
+    assemble = VectorAssembler(inputCols=["metered", "by_rate", *[f"{c}_v" for c in cats]], outputCol="features")
     regress = LinearRegression(featuresCol="features", labelCol="fare_amount", regParam=1e-4,
                                elasticNetParam=0.0, solver="normal")
-    return Pipeline(stages=[index, onehot, assemble, regress])
+    return Pipeline(stages=[index, onehot, metered, by_rate, assemble, regress])
 
 
 def fare_model_eval(spark: SparkSession, tables_dir: str) -> DataFrame:
