@@ -95,6 +95,8 @@ class Encoder:
         os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
         self._tokenizer, self._separate = rebuild_tokenizer(model)
         self._checker = spm.SentencePieceProcessor(model_proto=model)
+        self._pieces = [self._checker.id_to_piece(i) for i in range(self._checker.vocab_size())]
+        self._marked = SPACE if sentencepiece_model_pb2.ModelProto.FromString(model).normalizer_spec.add_dummy_prefix else ""
         self._known: dict[str, bytes] = {}
         self._wrong: set[str] = set()
         self._lossy: set[str] = set()
@@ -104,9 +106,14 @@ class Encoder:
             part = texts[start : start + ENCODED_AT_ONCE]
             encoded = [e.ids for e in self._tokenizer.encode_batch_fast(part, add_special_tokens=False)]
             expected = self._checker.encode(part, num_threads=1)
-            decoded = self._tokenizer.decode_batch(encoded, skip_special_tokens=False)
-            for text, ids, same, back in zip(part, encoded, expected, decoded, strict=True):
-                yield Encoded(np.array(ids, dtype="<i4").tobytes(), ids == same, text == back)
+            for text, ids, same in zip(part, encoded, expected, strict=True):
+                yield Encoded(np.array(ids, dtype="<i4").tobytes(), ids == same, self._restores(ids, text))
+
+    def _restores(self, ids: list[int], text: str) -> bool:
+        # Most tokens are plain pieces of the text; only others need the full decoder.
+        if "".join([self._pieces[i] for i in ids]) == self._marked + text.replace(" ", SPACE):
+            return True
+        return self._tokenizer.decode(ids, skip_special_tokens=False) == text
 
     def encode(self, texts: list[str]) -> list[Encoded]:
         if not self._separate:
