@@ -1,8 +1,7 @@
-"""Registered streaming queries: stage raw_trips as arriving files, then run the library's streams.
+"""Streams over a trip table at rest: its rows arrive in a landing folder, file by file.
 
-Staging splits the raw trip table into several Parquet files in a landing
-folder so the stream sees them arrive in micro-batches; the rows are not
-changed. Everything after staging is library code.
+Use them to replay a table through the streaming jobs, for a first load or to compare them
+with the batch jobs. The rows are not changed.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from tripflow.plans.backfill import CLEAN_ALL_MONTHS_SQL
 from tripflow.plans.reference_sql import with_valid
 from tripflow.sources.tables import read_table
 from tripflow.sources.workspace import run_folder
-from tripflow.streaming import jobs
+from tripflow.streaming import idle_zones, jobs
 
 LANDED_FILES = 6
 FILES_PER_TRIGGER = 2
@@ -84,6 +83,13 @@ def stream_watermark_late_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
     return jobs.run_watermarked_stream(spark, landing, root, "2 hours", files, partitions(spark))
 
 
+def stream_idle_zone_alerts(spark: SparkSession, sf_dir: str, hours: int = 24) -> DataFrame:
+    """One alert per idle spell of a zone, raised month by month as the trips arrive."""
+    root = run_folder(spark, "stream_idle_zone_alerts")
+    landing, files = stage_in_delivery_order(spark, sf_dir, root)
+    return idle_zones.run_idle_zone_alerts(spark, landing, root, files, hours)
+
+
 # Reference SQL: what each stream holds once every staged file is processed.
 STREAM_CLEAN_TRIPS_SQL = CLEAN_ALL_MONTHS_SQL
 
@@ -109,3 +115,13 @@ SELECT CAST(tpep_pickup_datetime AS DATE) AS day, count(*) AS trips,
          AS fare_revenue
 FROM valid GROUP BY 1
 """)
+
+STREAM_IDLE_ZONE_ALERTS_SQL = with_valid(
+    """
+SELECT zone_id, t AS idle_since, t + INTERVAL 24 HOUR AS alert_at
+FROM (SELECT *, lead(t) OVER (PARTITION BY zone_id ORDER BY t) AS next FROM pickups) p
+WHERE next >= t + INTERVAL 24 HOUR OR (next IS NULL AND t + INTERVAL 24 HOUR <= (SELECT max(t) FROM pickups))
+""",
+    pickups="""SELECT DISTINCT PULocationID AS zone_id, tpep_pickup_datetime AS t FROM valid
+WHERE strftime(tpep_pickup_datetime, '%Y-%m') = batch_month""",
+)
