@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripflow.llm.storage import stored
@@ -132,10 +132,9 @@ def shared_lines(measured: DataFrame, most_documents: int = MOST_DOCUMENTS) -> D
     sampled = texts.join(hits.select("text_id").distinct(), "text_id", "left_semi").dropDuplicates(["text_id"])
     windows = sampled.select("text_id", "host", F.explode("sample").alias("window"))
     windows = windows.select("text_id", F.xxhash64("host", "window").alias("window_id"))
-    common = windows.groupBy("window_id").agg(F.count(F.lit(1)).alias("texts")).where(F.col("texts") > 1)
-    spread = windows.join(common, "window_id", "left").groupBy("text_id").agg(
-        F.sort_array(F.collect_list(F.coalesce("texts", F.lit(1)))).alias("texts")
-    )
+    # A text has few windows, so even one that all texts share is a small part of the rows.
+    counted = windows.withColumn("texts", F.count(F.lit(1)).over(Window.partitionBy("window_id")))
+    spread = counted.groupBy("text_id").agg(F.sort_array(F.collect_list("texts")).alias("texts"))
     copies = spread.select("text_id", F.get("texts", F.floor(F.size("texts") * LEAST_OWN).cast("int")).alias("copies"))
     different = hits.join(copies, "text_id", "left").groupBy("host", "line").agg(
         F.sum(1 / F.coalesce("copies", F.lit(1))).alias("different")
