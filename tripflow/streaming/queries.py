@@ -23,20 +23,20 @@ def partitions(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def stage_landing(spark: SparkSession, sf_dir: str, root: str, files: int = LANDED_FILES) -> str:
+def stage_landing(spark: SparkSession, tables_dir: str, root: str, files: int = LANDED_FILES) -> str:
     """Write raw_trips, unchanged, as ``files`` Parquet files under ``root/landing``."""
     landing = f"{root}/landing"
-    read_table(spark, sf_dir, "raw_trips").repartition(files).write.parquet(landing)
+    read_table(spark, tables_dir, "raw_trips").repartition(files).write.parquet(landing)
     return landing
 
 
-def stage_in_delivery_order(spark: SparkSession, sf_dir: str, root: str) -> tuple[str, int]:
+def stage_in_delivery_order(spark: SparkSession, tables_dir: str, root: str) -> tuple[str, int]:
     """Write raw_trips month after month, as the files were delivered; returns the folder and files per month.
 
     The file count follows the table's size. A trigger that takes one month's files at once
     sees no trip behind a watermark that its own month has set.
     """
-    trips = read_table(spark, sf_dir, "raw_trips")
+    trips = read_table(spark, tables_dir, "raw_trips")
     months = sorted(r[0] for r in trips.select("batch_month").distinct().collect())
     files = -(-trips.rdd.getNumPartitions() // max(1, len(months)))
     landing = f"{root}/landing"
@@ -45,48 +45,48 @@ def stage_in_delivery_order(spark: SparkSession, sf_dir: str, root: str) -> tupl
     return landing, files
 
 
-def stream_clean_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_clean_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_folder(spark, "stream_clean_trips")
-    cleaned, _ = jobs.run_clean_stream(spark, stage_landing(spark, sf_dir, root), root, FILES_PER_TRIGGER,
+    cleaned, _ = jobs.run_clean_stream(spark, stage_landing(spark, tables_dir, root), root, FILES_PER_TRIGGER,
                                       partitions(spark))
     return cleaned
 
 
-def stream_zone_hour_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_zone_hour_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_folder(spark, "stream_zone_hour_rollup")
-    return jobs.run_zone_hour_stream(spark, stage_landing(spark, sf_dir, root), root, FILES_PER_TRIGGER,
+    return jobs.run_zone_hour_stream(spark, stage_landing(spark, tables_dir, root), root, FILES_PER_TRIGGER,
                                      partitions(spark))
 
 
-def stream_restart_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_restart_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_folder(spark, "stream_restart_after_stop")
-    landing = stage_landing(spark, sf_dir, root)
+    landing = stage_landing(spark, tables_dir, root)
     return jobs.run_zone_hour_stream_with_stops(spark, landing, root, stop_after_batches=1, stops=2,
                                                 files_per_trigger=1, partitions=partitions(spark))
 
 
-def stream_dedupe_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_dedupe_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_folder(spark, "stream_dedupe_trips")
-    return jobs.run_dedupe_stream(spark, stage_landing(spark, sf_dir, root), root, FILES_PER_TRIGGER,
+    return jobs.run_dedupe_stream(spark, stage_landing(spark, tables_dir, root), root, FILES_PER_TRIGGER,
                                   partitions(spark))
 
 
-def stream_daily_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_folder(spark, "stream_daily_totals")
-    return jobs.run_daily_totals_stream(spark, stage_landing(spark, sf_dir, root), root, FILES_PER_TRIGGER,
+    return jobs.run_daily_totals_stream(spark, stage_landing(spark, tables_dir, root), root, FILES_PER_TRIGGER,
                                         partitions(spark))
 
 
-def stream_watermark_late_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_watermark_late_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_folder(spark, "stream_watermark_late_trips")
-    landing, files = stage_in_delivery_order(spark, sf_dir, root)
+    landing, files = stage_in_delivery_order(spark, tables_dir, root)
     return jobs.run_watermarked_stream(spark, landing, root, "2 hours", files, partitions(spark))
 
 
-def stream_idle_zone_alerts(spark: SparkSession, sf_dir: str, hours: int = 24) -> DataFrame:
+def stream_idle_zone_alerts(spark: SparkSession, tables_dir: str, hours: int = 24) -> DataFrame:
     """One alert per idle spell of a zone, raised month by month as the trips arrive."""
     root = run_folder(spark, "stream_idle_zone_alerts")
-    landing, files = stage_in_delivery_order(spark, sf_dir, root)
+    landing, files = stage_in_delivery_order(spark, tables_dir, root)
     return idle_zones.run_idle_zone_alerts(spark, landing, root, files, hours)
 
 
