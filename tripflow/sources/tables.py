@@ -43,6 +43,24 @@ RAW_TRIP_SCHEMA = T.StructType(
 
 RAW_TRIP_COLUMNS = tuple(f.name for f in RAW_TRIP_SCHEMA.fields)
 
+# Messages about single trip records: which record, what happened to it, and the whole record afterwards.
+TRIP_CHANGE_SCHEMA = T.StructType(
+    [
+        T.StructField("change_id", T.LongType()),
+        T.StructField("record_id", T.LongType()),
+        T.StructField("op", T.StringType()),
+        T.StructField("changed_at", T.TimestampNTZType()),
+        *[
+            RAW_TRIP_SCHEMA[name]
+            for name in (
+                "VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "passenger_count", "trip_distance",
+                "PULocationID", "DOLocationID", "payment_type", "fare_amount", "tip_amount", "tolls_amount",
+                "total_amount",
+            )
+        ],
+    ]
+)
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"

@@ -7,12 +7,14 @@ with the batch jobs. The rows are not changed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripflow.plans.backfill import CLEAN_ALL_MONTHS_SQL
-from tripflow.plans.reference_sql import with_valid
+from tripflow.plans.reference_sql import valid_trips_sql, with_ctes, with_valid
+from tripflow.plans.trip_changes import APPLY_TRIP_CHANGES_SQL
 from tripflow.sources.tables import read_table
 from tripflow.sources.workspace import run_folder
-from tripflow.streaming import idle_zones, jobs
+from tripflow.streaming import idle_zones, jobs, trip_changes
 
 LANDED_FILES = 6
 FILES_PER_TRIGGER = 2
@@ -23,13 +25,29 @@ def partitions(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def stage_landing(spark: SparkSession, tables_dir: str, root: str, files: int = LANDED_FILES) -> str:
-    """Write raw_trips, unchanged, as ``files`` Parquet files under ``root/landing``."""
+def stage_landing(
+    spark: SparkSession, tables_dir: str, root: str, files: int = LANDED_FILES, table: str = "raw_trips"
+) -> str:
+    """Write ``table``, unchanged, as ``files`` Parquet files under ``root/landing``."""
     landing = f"{root}/landing"
-    read_table(spark, tables_dir, "raw_trips").repartition(files).write.parquet(landing)
+    read_table(spark, tables_dir, table).repartition(files).write.parquet(landing)
     return landing
 
 
+def stage_changes_in_order(spark: SparkSession, tables_dir: str, root: str) -> tuple[str, int]:
+    """Write trip_changes quarter after quarter of ``changed_at``; returns the folder and files per quarter."""
+    changes = read_table(spark, tables_dir, "trip_changes")
+    quarter = F.date_trunc("quarter", "changed_at")
+    quarters = sorted(r[0] for r in changes.select(quarter.cast("string")).distinct().collect())
+    files = -(-changes.rdd.getNumPartitions() // max(1, len(quarters)))
+    landing = f"{root}/landing"
+    # An empty feed still needs its folder.
+    changes.limit(0).write.parquet(landing)
+    for start in quarters:
+        changes.where(quarter.cast("string") == start).repartition(files).write.mode("append").parquet(landing)
+    return landing, files
+
+
 def stage_in_delivery_order(spark: SparkSession, tables_dir: str, root: str) -> tuple[str, int]:
     """Write raw_trips month after month, as the files were delivered; returns the folder and files per month.
 
@@ -90,10 +108,24 @@ def stream_idle_zone_alerts(spark: SparkSession, tables_dir: str, hours: int = 2
     return idle_zones.run_idle_zone_alerts(spark, landing, root, files, hours)
 
 
+def stream_fare_corrections(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
+    """Each correction of a trip record beside its first report, if at most ``days`` lie between them."""
+    root = run_folder(spark, "stream_fare_corrections")
+    landing, files = stage_changes_in_order(spark, tables_dir, root)
+    return trip_changes.run_fare_corrections(spark, landing, root, files, partitions(spark), days)
+
+
+def stream_corrected_zone_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zone-hour metrics of the change feed's current trips, kept right through corrections and withdrawals."""
+    root = run_folder(spark, "stream_corrected_zone_hours")
+    landing = stage_landing(spark, tables_dir, root, table="trip_changes")
+    return trip_changes.run_corrected_zone_hours(spark, landing, root, FILES_PER_TRIGGER, partitions(spark))
+
+
 # Reference SQL: what each stream holds once every staged file is processed.
 STREAM_CLEAN_TRIPS_SQL = CLEAN_ALL_MONTHS_SQL
 
-STREAM_ZONE_HOUR_ROLLUP_SQL = with_valid("""
+_ZONE_HOURS_SQL = """
 SELECT PULocationID AS zone_id, date_trunc('hour', tpep_pickup_datetime) AS pickup_datetime,
        count(*) AS trip_count,
        CAST((2 * sum(CAST(round(fare_amount * 100) AS BIGINT)) + count(*)) // (2 * count(*)) AS DOUBLE) / 100
@@ -103,7 +135,9 @@ SELECT PULocationID AS zone_id, date_trunc('hour', tpep_pickup_datetime) AS pick
        CAST((2 * sum(CAST(round(trip_duration_minutes * 100) AS BIGINT)) + count(*)) // (2 * count(*)) AS DOUBLE) / 100
          AS avg_trip_duration
 FROM valid GROUP BY 1, 2
-""")
+"""
+
+STREAM_ZONE_HOUR_ROLLUP_SQL = with_valid(_ZONE_HOURS_SQL)
 
 STREAM_RESTART_AFTER_STOP_SQL = STREAM_ZONE_HOUR_ROLLUP_SQL
 
@@ -125,3 +159,17 @@ WHERE next >= t + INTERVAL 24 HOUR OR (next IS NULL AND t + INTERVAL 24 HOUR <=
     pickups="""SELECT DISTINCT PULocationID AS zone_id, tpep_pickup_datetime AS t FROM valid
 WHERE strftime(tpep_pickup_datetime, '%Y-%m') = batch_month""",
 )
+
+STREAM_FARE_CORRECTIONS_SQL = """
+SELECT n.record_id, n.change_id AS new_change_id, f.change_id AS fix_change_id, n.fare_amount AS fare_before,
+       f.fare_amount AS fare_after, n.PULocationID IS DISTINCT FROM f.PULocationID AS moved
+FROM (SELECT DISTINCT * FROM trip_changes WHERE op = 'new') n
+JOIN (SELECT DISTINCT * FROM trip_changes WHERE op = 'fix') f
+  ON f.record_id = n.record_id AND f.changed_at BETWEEN n.changed_at AND n.changed_at + INTERVAL 30 DAY
+"""
+
+STREAM_CORRECTED_ZONE_HOURS_SQL = with_ctes(
+    _ZONE_HOURS_SQL,
+    trips=f"SELECT *, NULL AS RatecodeID, NULL AS batch_month FROM ({APPLY_TRIP_CHANGES_SQL}) t",
+    valid=valid_trips_sql("trips"),
+)
