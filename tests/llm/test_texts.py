@@ -5,6 +5,7 @@ import hashlib
 import math
 import os
 import random
+import time
 
 import pytest
 import sentencepiece as spm
@@ -331,3 +332,20 @@ def test_groups_match_all_pairs_near_the_threshold(spark, monkeypatch):
     got = {r.doc_id: r["group"] for r in near_duplicates.near_duplicate_groups(rows).collect()}
     assert got == dict(enumerate(group))
     assert 1 < len(set(group)) < 60
+
+
+@pytest.mark.parametrize("unit", ["<a ", "<a", '<a b="', "<p '", "<!x ", "<script ", "<div>x", "</div ", "<div>x</p></section>"])
+def test_broken_markup_takes_no_longer_than_its_length(unit):
+    # Made-up pages of 1 MB; time that grows with the square of the length would be hours.
+    page = "<article>Kept text.</article>" + unit * (1_000_000 // len(unit))
+    started = time.monotonic()
+    assert web_pages.main_text(web_pages.text_blocks(page), frozenset()) == "Kept text."
+    assert time.monotonic() - started < 30
+
+
+def test_mixture_keeps_the_columns_of_its_documents(documents):
+    named = documents.withColumn("copy", F.col("doc_id") + 1)
+    mixed, planned = mixing.mix(named, block_words=500), mixing.plan_mixture(named, block_words=500)
+    assert mixed.columns == [*named.columns, "shard"]
+    want = collections.Counter((r.doc_id, r["copy"], s) for r in planned.collect() for s in r.mixing.shards)
+    assert collections.Counter((r.doc_id, r["copy"], r.shard) for r in mixed.collect()) == want

@@ -22,14 +22,18 @@ from pyspark.sql import functions as F
 
 # Fewest pages of a host on which a class of containers counts as template.
 LEAST_PAGES = 5
+# Containers nested deeper count as part of the one at this depth, as browsers do at a depth of their own.
+MOST_NESTED = 100
 # A slot with a larger share of its characters in links is a menu.
 MOST_LINKED = 0.6
 
 # Elements whose content is never text of the page.
 _SILENT = "script|style|noscript|template|svg|iframe|object|canvas|select|textarea|title"
+_ATTRIBUTES = r"""(?:[^<>"']|"[^"]*+"|'[^']*+')*+"""
+# Nothing is read twice, so broken markup takes no longer. A tag without an end stops at the next one.
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|$)|<({_SILENT})\b[^>]*>.*?(?:</\1\s*>|$)"
-    r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>|<[a-z/][^<>]*$""",
+    rf"<!--.*?(?:-->|$)|<({_SILENT})\b{_ATTRIBUTES}>.*?(?:</\1\s*+>|$)"
+    rf"|<(/?)([a-z][^\s/<>]*+)({_ATTRIBUTES})>|<[!?a-z/][^<>]*+>?",
     re.DOTALL | re.IGNORECASE,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
@@ -60,7 +64,7 @@ def text_blocks(page: str) -> list[Block]:
     blocks: list[Block] = []
     stack: list[str] = []
     parts: list[str] = []
-    linked, link_open, at = 0, False, 0
+    linked, link_open, at, deeper = 0, False, 0, 0
 
     def close() -> None:
         nonlocal linked
@@ -86,9 +90,13 @@ def text_blocks(page: str) -> list[Block]:
             continue
         close()
         if tag in _CONTAINERS:
-            if not match[2]:
+            if not match[2] and len(stack) == MOST_NESTED:
+                deeper += 1
+            elif not match[2]:
                 words = " ".join("".join(m) for m in _NAMES.findall(match[4] or "")).lower()
                 stack.append(".".join([tag, *re.findall(r"[^\W\d_]+", words)]))
+            elif deeper:
+                deeper -= 1
             else:
                 depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i].split(".")[0] == tag), None)
                 if depth is not None:
@@ -109,8 +117,11 @@ def _marked(container: str) -> bool:
 
 def main_text(blocks: list[Block], template_slots: frozenset[str]) -> str:
     """The blocks of the article in page order; ``template_slots`` are paths without text of their own."""
-    inside = [b for b in blocks if not any(map(_outside, b.path))]
-    article = [b for b in inside if any(map(_marked, b.path))]
+    paths = {b.path for b in blocks}
+    outside = {p for p in paths if any(map(_outside, p))}
+    marked = {p for p in paths if any(map(_marked, p))}
+    inside = [b for b in blocks if b.path not in outside]
+    article = [b for b in inside if b.path in marked]
     kept = [b for b in article or inside if ">".join(b.path) not in template_slots]
     # Copies of one article may fill a host, so an article whose own text is the same on all pages stays whole.
     copied = any(_marked(b.path[-1]) and ">".join(b.path) in template_slots for b in article)
