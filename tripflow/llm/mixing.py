@@ -179,17 +179,14 @@ def mix(documents: DataFrame, **options) -> DataFrame:
     ``plan_mixture``; a column of ``documents`` named ``shard`` or ``mixing`` is not kept.
     """
     planned = plan_mixture(documents.drop("shard", "mixing"), **options)
-    copies = planned.select("*", F.posexplode("mixing.shards").alias("copy", "shard"))
-    place = F.xxhash64("doc_id", "copy", "shard")
-    return (
-        copies.repartition("shard")
-        .sortWithinPartitions("shard", place)
-        .drop("mixing", "copy")
-    )
+    copy = F.transform("mixing.shards", lambda shard, number: F.struct(shard.alias("shard"), number.alias("number")))
+    copies = planned.withColumn("mixing", F.explode(copy)).withColumn("shard", F.col("mixing.shard"))
+    place = F.xxhash64("doc_id", "mixing.number", "shard")
+    return copies.repartition("shard").sortWithinPartitions("shard", place).drop("mixing")
 
 
 def mixture_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words the standard mixture takes from every document, with its source's size and target."""
+    """How many words the standard mixture takes from every document, and the output shard of each copy."""
     planned = plan_mixture(spark.read.parquet(f"{tables_dir}/documents.parquet"))
     return planned.select(
         "doc_id",
@@ -197,4 +194,5 @@ def mixture_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
         "mixing.source_size",
         "mixing.target",
         (F.col("mixing.size") * F.size("mixing.shards")).cast("long").alias("taken"),
+        "mixing.shards",
     )
