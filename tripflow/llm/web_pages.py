@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.llm.storage import stored
+
 # Fewest pages of a host on which a class of containers counts as template.
 LEAST_PAGES = 5
 # Containers nested deeper count as part of the one at this depth, as browsers do at a depth of their own.
@@ -187,7 +189,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][\w+.-]*://([^/?#]+)", 1)), F.lit(""))
     rows = pages.select("page_id", "url", "html", host.alias("host"))
-    r, t = rows.alias("r"), host_templates(rows).alias("t")
+    # Stored first, so that Spark knows their size and ships small ones to the pages instead of shuffling these.
+    r, t = rows.alias("r"), stored(host_templates(rows), "page-templates").alias("t")
     joined = r.join(t, F.col("r.host") == F.col("t.host"), "left").select("r.page_id", "r.url", "r.html", "t.slots")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
