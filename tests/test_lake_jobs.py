@@ -1,3 +1,5 @@
+import subprocess
+import sys
 from datetime import datetime
 from decimal import Decimal
 
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 from tripflow import cli
 from tripflow.plans import backfill, lake_jobs, monthly
 from tripflow.sources import warehouse
-from tripflow.sources.lake import Lake, RAW
+from tripflow.sources.lake import RAW, Lake, overwrite_partitions, replace_partitions
 from tripflow.sources.tables import read_raw_trips, read_table
 
 
@@ -98,3 +100,43 @@ def test_ingest_lands_only_missing_months(spark, odd, tmp_path):
     with pytest.raises(RuntimeError, match="missing"):
         lake_jobs.ingest_lake_months(spark, str(tmp_path / "lake2"), source + "/{month}.parquet", year=2017,
                                      size_limit=0, min_landed_bytes=0)
+
+
+def test_store_settings_reach_the_session(monkeypatch):
+    # Made-up credentials.
+    monkeypatch.setenv("AWS_ACCESS_KEY_ID", "key-for-test")
+    monkeypatch.setenv("AWS_SECRET_ACCESS_KEY", "secret-for-test")
+    # A session takes these settings only when its JVM starts, so it needs a process of its own.
+    script = """
+from pyspark.sql import SparkSession
+from tripflow.cli import store_settings
+builder = SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false")
+spark = builder.config(map=store_settings("http://store.example:9000")).getOrCreate()
+conf = spark.sparkContext._jsc.hadoopConfiguration()
+names = ["endpoint", "access.key", "secret.key", "path.style.access", "connection.ssl.enabled", "impl"]
+print("settings", *[conf.get("fs.s3a." + name) for name in names])
+"""
+    done = subprocess.run([sys.executable, "-c", script], capture_output=True, text=True, timeout=120, check=True)
+    line = next(x for x in done.stdout.splitlines() if x.startswith("settings"))
+    assert line.split()[1:] == ["http://store.example:9000", "key-for-test", "secret-for-test", "true", "false",
+                                "org.apache.hadoop.fs.s3a.S3AFileSystem"]
+    assert cli.store_settings(None) == {}
+
+
+def test_months_without_rows_are_emptied_without_computing_the_rest_again(spark, tmp_path):
+    path = str(tmp_path / "layer")
+    computed = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    def write(months):
+        df = spark.createDataFrame([(1, m) for m in months], "n int, month string").mapInArrow(seen, "n int, month string")
+        replace_partitions(df, path, "month", lambda: overwrite_partitions(df, path, "month"), ["2016-01", "2016-02"])
+
+    write(["2016-01", "2016-02", "2016-03"])
+    write(["2016-01"])
+    assert {r.month for r in spark.read.parquet(path).collect()} == {"2016-01", "2016-03"}
+    assert computed.value == 4

@@ -6,6 +6,9 @@
     python -m tripflow.cli load     LAKE_ROOT WAREHOUSE YYYY-MM [--keep-strays]
     python -m tripflow.cli backfill LAKE_ROOT WAREHOUSE YEAR
 
+``--s3-endpoint URL`` before the command points ``s3a://`` paths at an S3-compatible store; the keys
+come from the environment variables AWS_ACCESS_KEY_ID and AWS_SECRET_ACCESS_KEY.
+
 The month is validated before a session starts. Any error ends the process
 with exit code 1, so a scheduler marks the task failed and can retry it.
 """
@@ -14,6 +17,7 @@ from __future__ import annotations
 
 import argparse
 import logging
+import os
 import sys
 
 from tripflow.functions import validate_month
@@ -21,6 +25,7 @@ from tripflow.functions import validate_month
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tripflow")
+    parser.add_argument("--s3-endpoint", help="S3-compatible store behind s3a:// paths")
     sub = parser.add_subparsers(dest="command", required=True)
     ingest = sub.add_parser("ingest")
     ingest.add_argument("lake_root")
@@ -45,6 +50,16 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def store_settings(endpoint: str | None) -> dict[str, str]:
+    """Session settings for the store at ``endpoint``, with keys from the environment; none without one."""
+    if not endpoint:
+        return {}
+    from tripflow.sources.lake import object_store_settings
+
+    return object_store_settings(endpoint, os.environ["AWS_ACCESS_KEY_ID"], os.environ["AWS_SECRET_ACCESS_KEY"],
+                                 ssl=endpoint.startswith("https://"))
+
+
 def run(args: argparse.Namespace) -> None:
     from pyspark.sql import SparkSession
 
@@ -52,7 +67,8 @@ def run(args: argparse.Namespace) -> None:
 
     if getattr(args, "month", None) is not None:
         validate_month(args.month)
-    spark = SparkSession.builder.appName(f"tripflow-{args.command}").getOrCreate()
+    spark = (SparkSession.builder.appName(f"tripflow-{args.command}")
+             .config(map=store_settings(args.s3_endpoint)).getOrCreate())
     try:
         if args.command == "ingest":
             lake_jobs.ingest_lake_months(spark, args.lake_root, args.source_pattern, args.year,

@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 from tripflow.operators.graph import connected_components, flow_edges, flow_rank
 from tripflow.plans.inputs import valid_trips
 from tripflow.plans.reference_sql import VALID_TRIPS_SQL
+from tripflow.sources.workspace import cut_lineage
+
+
+def _trip_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips per zone pair, computed once for all the rounds that read them."""
+    return cut_lineage(flow_edges(valid_trips(spark, tables_dir)))
 
 
 def zone_flow_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -16,7 +22,7 @@ def zone_flow_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     Edges weigh pickup-to-drop-off trips; the walk restarts uniformly with
     probability 0.15, and always from zones no trip leaves.
     """
-    ranks = flow_rank(flow_edges(valid_trips(spark, tables_dir)))
+    ranks = flow_rank(_trip_flows(spark, tables_dir))
     return ranks.select(F.col("node").alias("zone_id"), "rank")
 
 
@@ -26,7 +32,7 @@ def zone_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``component_id`` is the smallest zone id of the cluster; a trip within one
     zone links nothing.
     """
-    labels = connected_components(flow_edges(valid_trips(spark, tables_dir)))
+    labels = connected_components(_trip_flows(spark, tables_dir))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "component").select(
         F.col("node").alias("zone_id"), F.col("component").alias("component_id"), "component_size")

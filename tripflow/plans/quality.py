@@ -71,10 +71,10 @@ def rule_violation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stray_trip_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid trips per (batch month, other pickup month): late and stray rows."""
-    trips = valid_trips(spark, tables_dir).select(
-        "batch_month", month_key(PICKUP).alias("pickup_month"))
-    counted = (trips.filter(F.col("pickup_month") != F.col("batch_month"))
-               .groupBy("batch_month", "pickup_month").agg(F.count(F.lit(1)).alias("trips")))
+    per_month = valid_trips(spark, tables_dir).groupBy("batch_month", month_start(PICKUP).alias("month")).agg(
+        F.count(F.lit(1)).alias("trips"))
+    counted = per_month.select("batch_month", month_key("month").alias("pickup_month"), "trips").filter(
+        F.col("pickup_month") != F.col("batch_month"))
     return counted.withColumn("is_late", F.col("pickup_month") < F.col("batch_month"))
 
 
