@@ -349,3 +349,21 @@ def test_mixture_keeps_the_columns_of_its_documents(documents):
     assert mixed.columns == [*named.columns, "shard"]
     want = collections.Counter((r.doc_id, r["copy"], s) for r in planned.collect() for s in r.mixing.shards)
     assert collections.Counter((r.doc_id, r["copy"], r.shard) for r in mixed.collect()) == want
+
+
+def test_texts_on_the_same_pages_as_their_container_are_template(spark):
+    # No tag or class name tells the parts apart. Half the pages of the host carry the same paragraph.
+    shared = "<p>A passage that half of the pages quote.</p>"
+    page = "<body><div><p>Our stories</p><p>Text {0}</p>{1}<p>Print this page</p><p>Print this page</p></div></body>"
+    rows = [(i, f"https://a.example/{i}", page.format(i, shared if i % 2 else "")) for i in range(12)]
+    # A notice in a box of its own, on half the pages, is part of the frame.
+    boxed = "<section><p>Offer of the day</p></section>"
+    rows += [(20 + i, f"https://b.example/{i}", page.format(i, boxed if i % 2 else "")) for i in range(12)]
+    # The same page five times, as delivered.
+    rows += [(40, "https://c.example/", page.format(0, ""))] * 5
+    got = {r.page_id: r.text for r in web_pages.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert (got[2], got[3]) == ("Text 2", "Text 3 A passage that half of the pages quote.")
+    assert (got[22], got[23]) == ("Text 2", "Text 3")
+    assert "Text 0" in got[40]
+    none = spark.createDataFrame([], "page_id long, url string, html string")
+    assert web_pages.extract_main_text(none).count() == 0

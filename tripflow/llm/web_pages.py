@@ -1,19 +1,22 @@
 """Extract main texts from web pages by the template that pages of one host share.
 
-A page is read as text blocks in nested containers, such as ``body>article``. A
-container's occurrence vector says how often it comes on each page of its host;
-containers with equal vectors form an equivalence class. Classes found on enough
-pages, nested by their paths, are the host's template, and the text in their
-containers fills its slots. Slots that hold the same text on every page or mostly
-links belong to the template; the others, less what a container's name rules
-out, are the page's main text.
+A page is read as tokens: its nested containers, such as ``body>article``, and the
+text blocks in them. The tokens of a host that occur on exactly the same pages form
+an equivalence class. A class found on enough pages is valid for the blocks that nest
+in one of its containers: these come with the page's frame and belong to the template.
+A passage that some pages merely share has no container of its own on just those
+pages, so it stays. Containers that mostly hold links are template as well. What fills
+the slots between the template's tokens, less what a container's name rules out, is the
+page's main text.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -22,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tripflow.llm.storage import stored
 
-# Fewest pages of a host on which a class of containers counts as template.
+# Fewest pages of a host on which a class of tokens counts as template.
 LEAST_PAGES = 5
 # Containers nested deeper count as part of the one at this depth, as browsers do at a depth of their own.
 MOST_NESTED = 100
@@ -117,66 +120,100 @@ def _marked(container: str) -> bool:
     return not _MAIN.isdisjoint(container.split("."))
 
 
-def main_text(blocks: list[Block], template_slots: frozenset[str]) -> str:
-    """The blocks of the article in page order; ``template_slots`` are paths without text of their own."""
-    paths = {b.path for b in blocks}
-    outside = {p for p in paths if any(map(_outside, p))}
-    marked = {p for p in paths if any(map(_marked, p))}
-    inside = [b for b in blocks if b.path not in outside]
-    article = [b for b in inside if b.path in marked]
-    kept = [b for b in article or inside if ">".join(b.path) not in template_slots]
-    # Copies of one article may fill a host, so an article whose own text is the same on all pages stays whole.
-    copied = any(_marked(b.path[-1]) and ">".join(b.path) in template_slots for b in article)
-    return " ".join(b.text for b in (article if copied or not kept and article else kept))
+def _key(*parts: str) -> int:
+    digest = blake2b("\0".join(parts).encode("utf-8", "surrogatepass"), digest_size=8).digest()
+    return int.from_bytes(digest, "little", signed=True)
+
+
+def _paths(blocks: list[Block]) -> dict[tuple[str, ...], str]:
+    return {path: "".join(f"{c}>" for c in path) for path in {b.path for b in blocks}}
+
 
+def _text_keys(blocks: list[Block], paths: dict[tuple[str, ...], str]) -> list[int]:
+    """One key per block; equal blocks in one container are told apart by their order."""
+    seen: Counter = Counter()
+    keys = []
+    for block in blocks:
+        seen[block[:2]] += 1
+        keys.append(_key(paths[block.path], block.text, str(seen[block[:2]])))
+    return keys
 
-def _slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def main_text(blocks: list[Block], template: frozenset[int]) -> str:
+    """The blocks of the article in page order; ``template`` has the keys of blocks and containers to leave out."""
+    paths = _paths(blocks)
+    outside = {p for p in paths if any(map(_outside, p))}
+    marked = {p for p in paths if any(map(_marked, p))}
+    menus = {p for p, path in paths.items() if template and _key(path) in template}
+    keys = _text_keys(blocks, paths) if template else [0] * len(blocks)
+    inside = [(b, b.path in menus or key in template) for b, key in zip(blocks, keys, strict=True) if b.path not in outside]
+    article = [(b, fixed) for b, fixed in inside if b.path in marked]
+    # Text that stands right in the article is its own, as a headline that many pages have. Is all of it the
+    # same on all pages, copies of one article fill the host, and the boxes in it stay too.
+    own: dict[tuple[str, ...], bool] = {}
+    for b, fixed in article:
+        if _marked(b.path[-1]):
+            own[b.path] = own.get(b.path, True) and fixed
+    copied = any(own.values())
+    kept = [b.text for b, fixed in article or inside if copied or not fixed or b.path in own and b.path not in menus]
+    return " ".join(kept or [b.text for b, _ in article or inside])
+
+
+def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        for page_id, host, page in zip(*(batch.column(c).to_pylist() for c in ("page_id", "host", "html")), strict=True):
-            slots: dict[str, list] = {}
-            for block in text_blocks(page or ""):
-                slot = slots.setdefault(">".join(block.path), [0, [], 0])
-                slot[0] += 1
-                slot[1].append(block.text)
-                slot[2] += block.linked
-            for path, (count, texts, linked) in slots.items():
-                rows.append((host, path, page_id, count, " ".join(texts), linked))
-        columns = list(zip(*rows, strict=True)) or [[]] * len(_SLOT_SCHEMA)
+        for page, host, markup in zip(*(batch.column(c).to_pylist() for c in ("page", "host", "html")), strict=True):
+            blocks = text_blocks(markup or "")
+            paths = _paths(blocks)
+            sizes = {"".join(f"{c}>" for c in path[:n]): [0, 0] for path in paths for n in range(len(path) + 1)}
+            for block, key in zip(blocks, _text_keys(blocks, paths), strict=True):
+                size = sizes[paths[block.path]]
+                size[0] += len(block.text)
+                size[1] += block.linked
+                rows.append((host, page, paths[block.path], key, False, 0, 0))
+            rows += [(host, page, path, _key(path), True, *size) for path, size in sizes.items()]
+        columns = list(zip(*rows, strict=True)) or [[]] * len(_TOKEN_SCHEMA)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c, f.type) for c, f in zip(columns, _SLOT_SCHEMA, strict=True)], schema=_SLOT_SCHEMA
+            [pa.array(c, f.type) for c, f in zip(columns, _TOKEN_SCHEMA, strict=True)], schema=_TOKEN_SCHEMA
         )
 
 
-_SLOT_SCHEMA = pa.schema(
-    [("host", pa.string()), ("path", pa.string()), ("page_id", pa.int64()), ("count", pa.int32())]
-    + [("text", pa.string()), ("linked", pa.int64())]
+_TOKEN_SCHEMA = pa.schema(
+    [("host", pa.string()), ("page", pa.int64()), ("path", pa.string()), ("key", pa.int64())]
+    + [("container", pa.bool_()), ("chars", pa.int64()), ("linked", pa.int64())]
 )
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """For each ``host`` the slots of its template that hold no main text, as ``slots``.
+    """For each ``host`` the keys of its template's blocks and link lists, as ``template``.
 
-    ``pages`` needs ``host``, ``page_id`` and ``html``. Occurrence vectors are compared by a
-    checksum that tasks add up on their own, so pages of one host are never gathered.
+    ``pages`` needs ``host``, ``page_id`` and ``html``. The pages of a token are compared by
+    checksums that tasks add up on their own, so pages of one host are never gathered. All
+    tokens of a class stand on one page, so no class outgrows a page.
     """
-    slots = pages.select("page_id", "host", "html").mapInArrow(
-        _slots, "host string, path string, page_id long, count int, text string, linked long"
+    page = F.xxhash64("page_id", "html").alias("page")
+    tokens = pages.select(page, "host", "html").mapInArrow(
+        _tokens, "host string, page long, path string, key long, container boolean, chars long, linked long"
     )
-    vectors = slots.groupBy("host", "path").agg(
-        F.bit_xor(F.xxhash64("page_id", "count")).alias("vector"),
+    vectors = tokens.groupBy("host", "path", "key", "container").agg(
         F.count(F.lit(1)).alias("pages"),
-        F.sum(F.length("text")).alias("chars"),
+        F.bit_xor("page").alias("mixed"),
+        F.sum(F.col("page").bitwiseAND(0xFFFFFFFF)).alias("added"),
+        F.sum("chars").alias("chars"),
         F.sum("linked").alias("linked"),
-        (F.min(F.xxhash64("text")) == F.max(F.xxhash64("text"))).alias("constant"),
     )
-    classes = vectors.groupBy("host", "vector").agg(
-        F.max("pages").alias("pages"),
-        F.collect_list(F.struct("path", "chars", "linked", "constant")).alias("members"),
+    classes = (
+        vectors.where(F.col("pages") >= LEAST_PAGES)
+        .groupBy("host", "pages", "mixed", "added")
+        .agg(
+            F.collect_list(F.when(F.col("container"), F.col("path"))).alias("containers"),
+            F.collect_list(F.when(~F.col("container"), F.struct("path", "key"))).alias("blocks"),
+            F.collect_list(F.when(F.col("linked") > MOST_LINKED * F.col("chars"), F.col("key"))).alias("menus"),
+        )
     )
-    members = classes.where(F.col("pages") >= LEAST_PAGES).select("host", F.explode("members").alias("slot"))
-    fixed = members.where(F.col("slot.constant") | (F.col("slot.linked") > MOST_LINKED * F.col("slot.chars")))
-    return fixed.groupBy("host").agg(F.collect_set("slot.path").alias("slots"))
+    nested = F.filter("blocks", lambda block: F.exists("containers", lambda path: F.startswith(block["path"], path)))
+    keys = F.concat(F.transform(nested, lambda block: block["key"]), "menus")
+    return classes.select("host", F.explode(keys).alias("key")).groupBy("host").agg(F.collect_set("key").alias("template"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -191,12 +228,12 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     rows = pages.select("page_id", "url", "html", host.alias("host"))
     # Stored first, so that Spark knows their size and ships small ones to the pages instead of shuffling these.
     r, t = rows.alias("r"), stored(host_templates(rows), "page-templates").alias("t")
-    joined = r.join(t, F.col("r.host") == F.col("t.host"), "left").select("r.page_id", "r.url", "r.html", "t.slots")
+    joined = r.join(t, F.col("r.host") == F.col("t.host"), "left").select("r.page_id", "r.url", "r.html", "t.template")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = zip(batch.column("html").to_pylist(), batch.column("slots").to_pylist(), strict=True)
-            texts = [main_text(text_blocks(page or ""), frozenset(slots or ())) for page, slots in pairs]
+            pairs = zip(batch.column("html").to_pylist(), batch.column("template").to_pylist(), strict=True)
+            texts = [main_text(text_blocks(page or ""), frozenset(keys or ())) for page, keys in pairs]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("page_id"),
