@@ -257,18 +257,14 @@ def group_links(links: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("doc_id"), F.col("b").alias("group"))
 
 
-def near_duplicate_groups(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and ``group`` of every row: the lowest id of the copies and near copies it belongs with.
-
-    Texts are near copies if they share at least 0.8 of their five-word shingles, or are
-    linked by such texts. A text of fewer words is one shingle. Exact copies are grouped
-    first, so any number of them counts as one text. Null and empty texts are copies of each
-    other. Rows that repeat an id share its group; a null id stays alone unless it has copies.
-    """
+def _text_keys() -> list[Column]:
     text = F.coalesce(F.col("text"), F.lit(""))
-    keyed = documents.select(
-        "doc_id", text.alias("text"), F.xxhash64(text).alias("key"), F.xxhash64(F.lit(1), text).alias("key2")
-    )
+    return [F.xxhash64(text).alias("key"), F.xxhash64(F.lit(1), text).alias("key2")]
+
+
+def _grouped(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``key`` and ``key2`` (hashes of the text) and ``group`` of every row."""
+    keyed = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), *_text_keys())
     signed = stored(
         keyed.mapInArrow(_sign, "doc_id long, key long, key2 long, bands array<long>"), "near-duplicate-bands"
     )
@@ -280,18 +276,38 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     named = copies.join(groups.withColumnRenamed("doc_id", "first"), "first", "left").select(
         "key", "key2", F.coalesce("group", "first").alias("group")
     )
-    return signed.join(named, ["key", "key2"]).select("doc_id", "group")
+    return signed.join(named, ["key", "key2"]).select("doc_id", "key", "key2", "group")
+
+
+def near_duplicate_groups(documents: DataFrame) -> DataFrame:
+    """``doc_id`` and ``group`` of every row: the lowest id of the copies and near copies it belongs with.
+
+    Texts are near copies if they share at least 0.8 of their five-word shingles, or are
+    linked by such texts. A text of fewer words is one shingle. Exact copies are grouped
+    first, so any number of them counts as one text. Null and empty texts are copies of each
+    other. Rows that repeat an id share its group; a null id stays alone unless it has copies.
+    """
+    return _grouped(documents).select("doc_id", "group")
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
-    """The rows of ``documents`` whose id is the lowest of its group; groups are those of ``near_duplicate_groups``.
+    """One row of ``documents`` for each group of ``near_duplicate_groups``: the one with the group's lowest id.
 
-    Rows without an id stay if their text has no other copy with one.
+    Of rows that repeat an id and its text one stays; different texts with one id all stay. Of
+    rows without an id one for each text stays, if no row with an id has that text.
     """
-    groups = near_duplicate_groups(documents)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("group"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    d, f = documents.alias("d"), first.alias("f")
-    return d.join(f, F.col("d.doc_id").eqNullSafe(F.col("f.kept_id")), "left_semi")
+    lowest = _grouped(documents).where(F.col("doc_id").eqNullSafe(F.col("group")))
+    kept = stored(lowest.groupBy("doc_id", "key", "key2").agg(F.count(F.lit(1)).alias("rows")), "kept-documents")
+    # Packed, so that no column of the documents clashes with the keys.
+    packed = documents.select(F.struct("*").alias("row"), "doc_id", *_text_keys()).alias("d")
+
+    def rows_of(chosen: DataFrame) -> DataFrame:
+        same = [F.col(f"d.{c}").eqNullSafe(F.col(f"k.{c}")) for c in ("doc_id", "key", "key2")]
+        return packed.join(chosen.alias("k"), same, "left_semi")
+
+    # Only rows that do repeat are compared with each other.
+    repeated = rows_of(kept.where("rows > 1")).dropDuplicates(["doc_id", "key", "key2"])
+    return rows_of(kept.where("rows = 1")).union(repeated).select("row.*")
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
