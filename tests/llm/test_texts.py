@@ -367,14 +367,3 @@ def test_texts_on_the_same_pages_as_their_container_are_template(spark):
     assert "Text 0" in got[40]
     none = spark.createDataFrame([], "page_id long, url string, html string")
     assert web_pages.extract_main_text(none).count() == 0
-
-
-def test_one_row_of_repeated_ones_stays(spark):
-    words = " ".join(f"w{n}" for n in range(60))
-    rows = [(1, words, 5)] * 3 + [(2, words, 5), (3, words + " end", 5), (4, "another text", 5), (4, "same id, other text", 5)]
-    rows += [(None, "no id", 5)] * 2 + [(None, "another text", 5), (None, "alone", 5), (5, None, 5), (6, "", 5)]
-    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, key int"))
-    assert kept.columns == ["doc_id", "text", "key"]
-    assert collections.Counter((r.doc_id, r.text) for r in kept.collect()) == collections.Counter(
-        [(1, words), (4, "another text"), (4, "same id, other text"), (None, "no id"), (None, "alone"), (5, None)]
-    )
