@@ -48,22 +48,24 @@ def _features(trips: DataFrame) -> DataFrame:
     )
 
 
-def fare_pipeline() -> Pipeline:
+def fare_pipeline(use_rate: bool = True) -> Pipeline:
     """Least-squares fare model: slopes for distance and duration per rate code, and one-hot zones, hour and weekday.
 
     Flat fares and metered ones differ in what a mile or a minute adds, so each rate code has
-    slopes of its own. Values that training never saw add nothing to a prediction.
+    slopes of its own. Values that training never saw add nothing to a prediction. Without
+    ``use_rate`` the model ignores the rate code and has one slope each for distance and duration.
     """
-    cats = ["pu", "do", "hour", "weekday", "rate"]
+    cats = ["pu", "do", "hour", "weekday", *["rate"] * use_rate]
     index = StringIndexer(inputCols=cats, outputCols=[f"{c}_i" for c in cats], handleInvalid="keep")
     onehot = OneHotEncoder(inputCols=[f"{c}_i" for c in cats], outputCols=[f"{c}_v" for c in cats],
                            handleInvalid="keep")
     metered = VectorAssembler(inputCols=["trip_distance", "duration"], outputCol="metered")
-    by_rate = Interaction(inputCols=["rate_v", "metered"], outputCol="by_rate")
-    assemble = VectorAssembler(inputCols=["metered", "by_rate", *[f"{c}_v" for c in cats]], outputCol="features")
+    by_rate = [Interaction(inputCols=["rate_v", "metered"], outputCol="by_rate")] * use_rate
+    slopes = ["metered", *["by_rate"] * use_rate]
+    assemble = VectorAssembler(inputCols=[*slopes, *[f"{c}_v" for c in cats]], outputCol="features")
     regress = LinearRegression(featuresCol="features", labelCol="fare_amount", regParam=1e-4,
                                elasticNetParam=0.0, solver="normal")
-    return Pipeline(stages=[index, onehot, metered, by_rate, assemble, regress])
+    return Pipeline(stages=[index, onehot, metered, *by_rate, assemble, regress])
 
 
 def fare_model_eval(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,6 +124,8 @@ def demand_forecast_zone_hours(spark: SparkSession, tables_dir: str) -> DataFram
 def trip_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each valid trip's fare residual against the fare model, scaled robustly within its pickup zone.
 
+    The model leaves the rate code out: a wrongly set rate is itself a metering error, which the
+    score must show.
     ``anomaly_score`` is ``|residual - zone median| / zone scale``, where the
     scale is the zone's interquartile range of residuals over 1.349 (the
     standard deviation for normal residuals). All three quantiles come from
@@ -130,7 +134,7 @@ def trip_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     trips = valid_trips(spark, tables_dir)
     features = _features(trips).persist(StorageLevel.MEMORY_AND_DISK)
-    model = fare_pipeline().fit(features)
+    model = fare_pipeline(use_rate=False).fit(features)
     features.unpersist()
     keyed = trips.select(
         "VendorID", PICKUP, "tpep_dropoff_datetime", "PULocationID", "DOLocationID",
