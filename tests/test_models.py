@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from tripflow.plans import models
 from tripflow.plans.inputs import valid_trips, warehouse_rows
+from tripflow.sources.tables import read_raw_trips
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +47,16 @@ def test_anomaly_scores_cover_every_valid_trip(spark, small):
     assert (top.fare_amount == 52.0).mean() > 0.5
 
 
+def test_a_rate_code_does_not_excuse_an_unusual_fare(spark, small, tmp_path):
+    raw = read_raw_trips(spark, small)
+    # Made up: the same trips, all with the standard rate code.
+    raw.withColumn("RatecodeID", F.lit(1.0)).write.parquet(str(tmp_path / "raw_trips.parquet"))
+    usual, recoded = (models.trip_anomaly_scores(spark, tables).agg(
+        F.count("anomaly_score"), F.avg("expected_fare")).first() for tables in (small, str(tmp_path)))
+    assert usual[0] == recoded[0] > 0
+    assert usual[1] == pytest.approx(recoded[1], abs=1e-6)
+
+
 def test_demand_clusters_one_row_per_zone(spark, small):
     clusters = models.zone_demand_clusters(spark, small).toPandas()
     zones = warehouse_rows(spark, small).select("zone_id").distinct().count()
