@@ -1,6 +1,8 @@
 import random
+from collections import Counter
 from datetime import datetime, timedelta
 
+import pandas as pd
 import pytest
 
 from tests.oracle import assert_matches_sql, normalise
@@ -68,3 +70,32 @@ def test_zone_hours_do_not_depend_on_order(spark, tiny, tmp_path):
     spark.createDataFrame(rows, TRIP_CHANGE_SCHEMA).repartition(3).write.parquet(landing)
     found = streams.run_corrected_zone_hours(spark, landing, str(tmp_path / "run"), partitions=2)
     assert_matches_sql(found, tiny, queries.STREAM_CORRECTED_ZONE_HOURS_SQL)
+
+
+class _State:
+    """Stands in for the state of one group of records."""
+
+    exists = False
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def test_one_call_follows_many_records():
+    rng, state, seen, sums = random.Random(5), _State(), [], Counter()
+    for _ in range(8):
+        # Made-up messages: record, change, hash, zone, hour, trips and three sums; the hash tells the zone.
+        ids = [(rng.randrange(40), rng.randrange(6), rng.randrange(3)) for _ in range(30)]
+        rows = [(r, c, z, *((z, 9, 1, 5, 6, r) if z else (0,) * 6)) for r, c, z in ids]
+        frames = [pd.DataFrame(part, columns=streams._HELD) for part in (rows[:10], rows[10:])]
+        for changes in streams._follow((0,), iter(frames), state):
+            for zone, _, trips, *_, total in changes.itertuples(index=False):
+                sums.update({(zone, "trips"): trips, (zone, "total"): total})
+        seen += ids
+        want = Counter()
+        for record in {r for r, _, _ in seen}:
+            newest = max(c for r, c, _ in seen if r == record)
+            zones = {z for r, c, z in seen if (r, c) == (record, newest)}
+            if len(zones) == 1 and zones != {0}:
+                want.update({(*zones, "trips"): 1, (*zones, "total"): record})
+        assert {k: v for k, v in sums.items() if v} == {k: v for k, v in want.items() if v}

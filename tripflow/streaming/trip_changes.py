@@ -1,14 +1,16 @@
 """Streams over the feed of trip changes: fares before and after corrections, and zone-hours kept right.
 
 Zone-hours are kept by taking back what a trip had added before it was changed. The stream
-remembers one small row per trip record; what it writes are signed sums per zone-hour and
-micro-batch, in a folder that a repeated micro-batch replaces.
+remembers a few numbers per trip record, many records to a state row, so that a micro-batch
+costs a call per group of records instead of one per record. What it writes are signed sums per
+zone-hour and micro-batch, in a folder that a repeated micro-batch replaces.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,17 +93,19 @@ def run_fare_corrections(
 
 _SUMS = [f"_{name}_cents" for name in AVERAGED]
 _PLACE = ["zone_id", "hour"]
-# What a record adds to its zone-hour; ``counted`` is 0 for one that adds nothing.
-_PART = ", ".join(f"{c} long" for c in ["counted", *_PLACE, *_SUMS])
-_STATE = f"change_id long, hash long, {_PART}"
-_CHANGE = ", ".join(f"{c} long" for c in [*_PLACE, "trip_count", *_SUMS])
+# What a record adds to its zone-hour; ``trip_count`` is 0 for one that adds nothing.
+_PART = [*_PLACE, "trip_count", *_SUMS]
+_HELD = ["record_id", "change_id", "hash", *_PART]
+_CHANGE = ", ".join(f"{c} long" for c in _PART)
+# Groups that records are dealt into. A checkpoint holds for one number of groups only.
+RECORD_GROUPS = 4096
 
 
 def _parts(messages: DataFrame) -> DataFrame:
     """Each message reduced to what its record adds to a zone-hour from then on."""
     timed = messages.withColumn(DURATION, trip_duration_minutes())
     counted = first_failed_rule().isNull() & (F.col("op") != VOID)
-    values = {"counted": F.lit(1), "zone_id": F.col("PULocationID"), "hour": F.floor(wall_micros(PICKUP) / _HOUR)}
+    values = {"zone_id": F.col("PULocationID"), "hour": F.floor(wall_micros(PICKUP) / _HOUR), "trip_count": F.lit(1)}
     values |= {total: to_cents(source) for total, source in zip(_SUMS, AVERAGED.values(), strict=True)}
     parts = [F.when(counted, v).otherwise(0).cast("long").alias(c) for c, v in values.items()]
     return timed.select("record_id", "change_id", message_hash().alias("hash"), *parts)
@@ -114,26 +118,34 @@ def _newest(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield frame[frame["change_id"] == newest].drop_duplicates()
 
 
+def _latest(rows: np.ndarray) -> np.ndarray:
+    """One of ``rows`` per record, by record: its newest message, the first in order among equal ones.
+
+    Contradictory newest messages add nothing until a newer one comes.
+    """
+    rows = rows[np.lexsort((~rows[:, 1], rows[:, 0]))]
+    starts = np.flatnonzero(np.append(True, rows[1:, 0] != rows[:-1, 0]))
+    first = np.repeat(starts, np.diff(starts, append=len(rows)))
+    contradicts = (rows[:, 1] == rows[first, 1]) & (rows[:, 2] != rows[first, 2])
+    latest = rows[starts]
+    latest[np.isin(starts, first[contradicts]), 3:] = 0
+    return latest
+
+
 def _follow(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take back what the record had added, and add what its latest message says."""
-    before = tuple(state.get) if state.exists else None
-    now = before
-    for frame in frames:
-        for _, change_id, digest, *part in frame.itertuples(index=False, name=None):
-            if now is None or change_id > now[0]:
-                now = (change_id, digest, *part)
-            elif change_id == now[0] and digest != now[1]:
-                # Contradictory: adds nothing until a newer message comes.
-                now = (*now[:2], *[0] * len(part))
-    if now == before:
+    """Take back what the group's changed records had added, and add what their latest messages say."""
+    held = np.frombuffer(state.get[0] if state.exists else b"", np.int64).reshape(-1, len(_HELD))
+    # What is held comes first, so that a repeated message leaves it as it is.
+    now = _latest(np.concatenate([held, *[frame[_HELD].to_numpy(np.int64) for frame in frames]]))
+    place = np.searchsorted(now[:, 0], held[:, 0])
+    same = (now[place] == held).all(axis=1)
+    if len(now) == len(held) and same.all():
         return
-    state.update(tuple(map(int, now)))
-    rows = []
-    for held, sign in ((before, -1), (now, 1)):
-        if held and held[2]:
-            rows.append((*held[3:5], sign, *[sign * v for v in held[5:]]))
-    if rows:
-        yield pd.DataFrame(rows, columns=[*_PLACE, "trip_count", *_SUMS])
+    state.update((now.tobytes(),))
+    lost, gained = held[~same, 3:], np.delete(now, place[same], axis=0)[:, 3:]
+    signs = np.array([1] * len(_PLACE) + [-1] * (len(_PART) - len(_PLACE)))
+    changes = pd.DataFrame(np.concatenate([lost * signs, gained]), columns=_PART)
+    yield changes[changes["trip_count"] != 0]
 
 
 def read_corrected_zone_hours(spark: SparkSession, path: str) -> DataFrame:
@@ -151,7 +163,7 @@ def run_corrected_zone_hours(
 ) -> DataFrame:
     """Zone-hour metrics of the current trips after all messages that have landed, in whatever order.
 
-    No message is too late, so the state keeps one small row per record for good. A later call goes on from there.
+    No message is too late, so the state keeps a few numbers per record for good. A later call goes on from there.
     """
     use_disk_backed_state(spark)
 
@@ -163,8 +175,9 @@ def run_corrected_zone_hours(
     with state_partitions(spark, partitions):
         changes = (
             parts.mapInPandas(_newest, parts.schema)
-            .groupBy("record_id")
-            .applyInPandasWithState(_follow, _CHANGE, _STATE, "update", GroupStateTimeout.NoTimeout)
+            .withColumn("group", F.pmod(F.xxhash64("record_id"), F.lit(RECORD_GROUPS)))
+            .groupBy("group")
+            .applyInPandasWithState(_follow, _CHANGE, "records binary", "update", GroupStateTimeout.NoTimeout)
         )
         writer = changes.writeStream.outputMode("update").foreachBatch(add)
         query = writer.option("checkpointLocation", f"{root}/progress").trigger(availableNow=True).start()
