@@ -42,6 +42,16 @@ def test_dedupe_copies_sum_to_raw_rows(spark, odd):
     assert copies == read_raw_trips(spark, odd).count()
 
 
+def test_no_task_groups_many_more_records_than_allowed(spark, odd, monkeypatch):
+    raw = read_raw_trips(spark, odd)
+    repeated = raw.limit(1).crossJoin(spark.range(9000)).drop("id")
+    for rows in (raw, repeated):
+        sizes = [r["count"] for r in quality.spread_rows(rows, 1000).groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == rows.count() and max(sizes) < 1300
+    monkeypatch.setattr(quality, "GROUPED_ROWS", 1000)
+    assert_matches_sql(quality.dedupe_raw_trips(spark, odd), odd, quality.DEDUPE_RAW_TRIPS_SQL)
+
+
 def test_schema_drift_report(spark, tiny):
     rows = {r.column_name: r for r in quality.schema_drift_report(spark, tiny).collect()}
     assert rows["passenger_count"].status == "type_changed"

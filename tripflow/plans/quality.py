@@ -97,15 +97,27 @@ def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# Rows that one task groups at a time when whole trip records are the key.
+GROUPED_ROWS = 500_000
+
+
+def spread_rows(rows: DataFrame, most: int) -> DataFrame:
+    """``rows`` dealt evenly over tasks of about ``most`` rows or fewer, whatever their values; adds ``_row``."""
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // most))
+    return rows.withColumn("_row", F.monotonically_increasing_id()).repartition(tasks, "_row")
+
+
 def dedupe_raw_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per distinct raw trip record with its number of copies.
 
     Grouping treats NULL as equal to NULL and NaN as equal to NaN; the
     partial aggregate in each task collapses local repeats before the shuffle,
-    so even a record repeated millions of times ships one row per task.
+    so even a record repeated millions of times ships one row per task. Nearly
+    all records are distinct and stay in a task's memory until its input ends,
+    so rows are first spread evenly over tasks of about ``GROUPED_ROWS`` rows.
     """
     raw = read_raw_trips(spark, tables_dir)
-    return raw.groupBy(*RAW_TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return spread_rows(raw, GROUPED_ROWS).groupBy(*RAW_TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def unmatched_zone_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
