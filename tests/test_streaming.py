@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripflow.operators.clean import clean_trips, rejected_trips
 from tripflow.operators.rollup import zone_hour_metrics
 from tripflow.sources.tables import RAW_TRIP_COLUMNS, RAW_TRIP_SCHEMA, read_raw_trips
-from tripflow.streaming import jobs
+from tripflow.streaming import jobs, queries
 
 
 def fresh(tmp_path, name):
@@ -24,6 +24,17 @@ def same_rows(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def test_larger_tables_land_in_more_files_not_larger_ones(spark, odd, tmp_path, monkeypatch):
+    raw = read_raw_trips(spark, odd)
+    assert queries.stage_landing(spark, odd, fresh(tmp_path, "few"))[1] == 2
+    monkeypatch.setattr(queries, "LANDED_ROWS", 500)
+    landing, per_batch = queries.stage_landing(spark, odd, fresh(tmp_path, "many"))
+    landed = spark.read.parquet(landing)
+    sizes = [r["count"] for r in landed.groupBy(F.input_file_name()).count().collect()]
+    assert max(sizes) <= 520 and per_batch == queries.FILES_PER_TRIGGER
+    assert same_rows(landed, raw)
+
+
 @pytest.fixture(scope="module")
 def odd_landing(spark, odd, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("landing") / "raw")

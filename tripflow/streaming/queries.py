@@ -17,7 +17,10 @@ from tripflow.sources.workspace import run_folder
 from tripflow.streaming import idle_zones, jobs, trip_changes
 
 LANDED_FILES = 6
-FILES_PER_TRIGGER = 2
+# Most rows of a landed file, and most files of a micro-batch: a larger table gives more files and more
+# micro-batches, so that what one task reads stays the same.
+LANDED_ROWS = 1_000_000
+FILES_PER_TRIGGER = 12
 
 
 def partitions(spark: SparkSession) -> int:
@@ -26,12 +29,17 @@ def partitions(spark: SparkSession) -> int:
 
 
 def stage_landing(
-    spark: SparkSession, tables_dir: str, root: str, files: int = LANDED_FILES, table: str = "raw_trips"
-) -> str:
-    """Write ``table``, unchanged, as ``files`` Parquet files under ``root/landing``."""
+    spark: SparkSession, tables_dir: str, root: str, batches: int = 3, table: str = "raw_trips"
+) -> tuple[str, int]:
+    """Write ``table``, unchanged, as Parquet files; returns the folder and files per micro-batch.
+
+    The files make ``batches`` micro-batches, or more where those would exceed ``FILES_PER_TRIGGER`` files.
+    """
+    rows = read_table(spark, tables_dir, table)
+    files = max(LANDED_FILES, -(-rows.count() // LANDED_ROWS))
     landing = f"{root}/landing"
-    read_table(spark, tables_dir, table).repartition(files).write.parquet(landing)
-    return landing
+    rows.repartition(files).write.parquet(landing)
+    return landing, min(-(-files // batches), FILES_PER_TRIGGER)
 
 
 def stage_changes_in_order(spark: SparkSession, tables_dir: str, root: str) -> tuple[str, int]:
@@ -65,34 +73,34 @@ def stage_in_delivery_order(spark: SparkSession, tables_dir: str, root: str) ->
 
 def stream_clean_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_folder(spark, "stream_clean_trips")
-    cleaned, _ = jobs.run_clean_stream(spark, stage_landing(spark, tables_dir, root), root, FILES_PER_TRIGGER,
-                                      partitions(spark))
+    landing, files = stage_landing(spark, tables_dir, root)
+    cleaned, _ = jobs.run_clean_stream(spark, landing, root, files, partitions(spark))
     return cleaned
 
 
 def stream_zone_hour_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_folder(spark, "stream_zone_hour_rollup")
-    return jobs.run_zone_hour_stream(spark, stage_landing(spark, tables_dir, root), root, FILES_PER_TRIGGER,
-                                     partitions(spark))
+    landing, files = stage_landing(spark, tables_dir, root)[0], 2
+    return jobs.run_zone_hour_stream(spark, landing, root, files, partitions(spark))
 
 
 def stream_restart_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_folder(spark, "stream_restart_after_stop")
-    landing = stage_landing(spark, tables_dir, root)
+    landing, files = stage_landing(spark, tables_dir, root, batches=6)[0], 1
     return jobs.run_zone_hour_stream_with_stops(spark, landing, root, stop_after_batches=1, stops=2,
-                                                files_per_trigger=1, partitions=partitions(spark))
+                                                files_per_trigger=files, partitions=partitions(spark))
 
 
 def stream_dedupe_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_folder(spark, "stream_dedupe_trips")
-    return jobs.run_dedupe_stream(spark, stage_landing(spark, tables_dir, root), root, FILES_PER_TRIGGER,
-                                  partitions(spark))
+    landing, files = stage_landing(spark, tables_dir, root)[0], 2
+    return jobs.run_dedupe_stream(spark, landing, root, files, partitions(spark))
 
 
 def stream_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_folder(spark, "stream_daily_totals")
-    return jobs.run_daily_totals_stream(spark, stage_landing(spark, tables_dir, root), root, FILES_PER_TRIGGER,
-                                        partitions(spark))
+    landing, files = stage_landing(spark, tables_dir, root)[0], 2
+    return jobs.run_daily_totals_stream(spark, landing, root, files, partitions(spark))
 
 
 def stream_watermark_late_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,8 +126,8 @@ def stream_fare_corrections(spark: SparkSession, tables_dir: str, days: int = 30
 def stream_corrected_zone_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zone-hour metrics of the change feed's current trips, kept right through corrections and withdrawals."""
     root = run_folder(spark, "stream_corrected_zone_hours")
-    landing = stage_landing(spark, tables_dir, root, table="trip_changes")
-    return trip_changes.run_corrected_zone_hours(spark, landing, root, FILES_PER_TRIGGER, partitions(spark))
+    landing, files = stage_landing(spark, tables_dir, root, table="trip_changes")
+    return trip_changes.run_corrected_zone_hours(spark, landing, root, files, partitions(spark))
 
 
 # Reference SQL: what each stream holds once every staged file is processed.
