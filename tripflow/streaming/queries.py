@@ -86,7 +86,7 @@ def stream_zone_hour_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_restart_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_folder(spark, "stream_restart_after_stop")
-    landing, files = stage_landing(spark, tables_dir, root, batches=6)[0], 1
+    landing, files = stage_landing(spark, tables_dir, root, batches=6)
     return jobs.run_zone_hour_stream_with_stops(spark, landing, root, stop_after_batches=1, stops=2,
                                                 files_per_trigger=files, partitions=partitions(spark))
 
