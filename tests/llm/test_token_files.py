@@ -63,3 +63,16 @@ def test_dictionary_makes_short_documents_smaller_and_must_match(spark, tmp_path
     assert opened.index["offset"][50].as_py() < sum(len(zlib.compress(x.tobytes())) for x in ids)
     with pytest.raises(ValueError):
         token_files.TokenFile(token_files.fs.LocalFileSystem(), files[0], b"another")
+
+
+def test_words_that_differ_in_case_or_closing_signs_are_encoded_once(monkeypatch):
+    with open(_path("word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = token_files.WordEncoder(file.read())
+    library, seen, encode = Tokenizer.from_file(_path("word_bpe_49k.json")), [], encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda texts: seen.extend(texts) or encode(texts))
+    # Made-up words: letters whose case or accents need care, signs that join into one token, special tokens.
+    stems = ["école", "École", "ÉCOLE", "fare", "Fare", "FARE", "2×", "a÷", "ß", "µ", "W̊", "ΣΑΣ", "İ", "don't", "<|endoftext|>", "<|ENDOFTEXT"]
+    words = [stem + end for stem in stems for end in ("", ".", ",", "***", "!!", "|>", "'s", ".'s", "”,", "\x01")]
+    expected = [library.encode(w, add_special_tokens=False).ids for w in words]
+    assert encoder.encode(words) == [struct.pack(f"<{len(ids)}H", *ids) for ids in expected]
+    assert len([w for w in seen if w in ("fare", "Fare", "FARE.", "Fare***", "école", "École***")]) <= 1

@@ -17,9 +17,12 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
+import string
 import struct
 import uuid
 from collections.abc import Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +49,9 @@ FILE_BYTES = 64 << 20
 # Ids read back at once, in bytes; a longer document makes a batch of its own.
 BATCH_BYTES = 8 << 20
 
+# A word of unaccented and Latin-1 letters with signs after it, in UTF-8: stem and end. Apostrophes may start a token.
+_STEM_END = re.compile(rb"([A-Za-z\xc3\x80-\x96\x98-\xb6\xb8-\xbf]+)([!-&(-/:-@\[-`{-~]*)")
+
 _HEADER = "<4sB32s"
 _HEADER_BYTES = struct.calcsize(_HEADER)
 _MAGIC = b"IDS1"
@@ -55,6 +61,8 @@ class WordEncoder:
     """Token ids of whole texts, as bytes; words are encoded once where the tokenizer drops white space.
 
     Whether it does is tried out on words with accents, digits, signs and short endings.
+    Words that differ only in case or in the signs after them share one stem, where the
+    tokenizer treats them alike; that is tried out too.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -67,12 +75,54 @@ class WordEncoder:
         alone = self._tokenizer.encode_batch([*words, joined, f" {joined} "], add_special_tokens=False)
         apart = [i for e in alone[:-2] for i in e.ids]
         self._separate = all(e.ids == apart for e in alone[-2:])
+        self._model = self._tokenizer.model
+        self._shares_stems = self._separate and self._treats_stems_alike()
         self._known: dict[bytes, bytes] = {}
         self._size = 0
 
+    def _treats_stems_alike(self) -> bool:
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        if any(not t.content.strip(string.punctuation) or _STEM_END.fullmatch(t.content.encode()) for t in added):
+            return False
+        letters = [c for c in map(chr, range(ord("A"), 0x100)) if _STEM_END.fullmatch(c.encode())]
+        signs = [c for c in string.punctuation if c != "'"]
+        words = [string.ascii_letters, *letters, *(f"The{c}{end}" for c in letters for end in ("", ".", "***"))]
+        words += [f"Fares{a}{b}" for a in signs for b in ("", "!", *signs[::7])]
+        parts = [_STEM_END.fullmatch(w.encode()).groups() for w in words]
+        stems = self._encode_stems([stem.lower() for stem, _ in parts])
+        ends = self._encode([end.decode() for _, end in parts])
+        return self._encode(words) == [stem + end for stem, end in zip(stems, ends, strict=True)]
+
+    def _encode_stems(self, stems: list[bytes]) -> list[bytes]:
+        """Ids of stems in lower case; the model alone is enough for unaccented ones."""
+        model = self._model
+        plain = [s for s in stems if s.isascii()]
+        other = [s for s in stems if not s.isascii()]
+        ids = dict(zip(plain, self._pack([[t.id for t in model.tokenize(s.decode())] for s in plain]), strict=True))
+        ids.update(zip(other, self._encode([s.decode() for s in other]), strict=True))
+        return [ids[s] for s in stems]
+
+    def _pack(self, ids: list[list[int]]) -> list[bytes]:
+        ends = np.cumsum([0, *map(len, ids)])
+        packed = np.fromiter(chain.from_iterable(ids), self.kind, int(ends[-1])).tobytes()
+        return [packed[a:b] for a, b in pairwise((ends * self.kind.itemsize).tolist())]
+
     def _encode(self, texts: list[str]) -> list[bytes]:
-        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype=self.kind).tobytes() for e in encoded]
+        return self._pack([e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+
+    def _learn(self, new: set[bytes]) -> None:
+        """Remember the ids of ``new`` words."""
+        known = self._known
+        parts = {}
+        if self._shares_stems:
+            matches = ((word, _STEM_END.fullmatch(word)) for word in new)
+            parts = {word: (match[1].lower(), match[2]) for word, match in matches if match}
+        stems = list({stem for stem, _ in parts.values()}.difference(known))
+        whole = list(new.difference(parts).union(end for _, end in parts.values()).difference(known))
+        known.update(zip(stems, self._encode_stems(stems), strict=True))
+        known.update(zip(whole, self._encode([word.decode() for word in whole]), strict=True))
+        known.update((word, known[stem] + known[end]) for word, (stem, end) in parts.items() if word != stem)
+        self._size += sum(map(len, chain(new, stems)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self._separate:
@@ -83,9 +133,7 @@ class WordEncoder:
             self._size = 0
         # Bytes are split at white space of ASCII alone, which no token spans.
         words = [text.encode().split() for text in texts]
-        new = list({w for text in words for w in text if w not in known})
-        known.update(zip(new, self._encode([w.decode() for w in new]), strict=True))
-        self._size += sum(map(len, new))
+        self._learn(set(chain.from_iterable(words)).difference(known))
         return [b"".join(map(known.__getitem__, text)) for text in words]
 
 
