@@ -251,6 +251,19 @@ def test_repeated_byte_strings_match_brute_force(documents, texts):
         assert bytes(r.kept) == bytes(b for k, b in enumerate(own) if k not in gone)
 
 
+def test_removed_spans_tell_where_documents_were_cut(spark, documents, texts, tmp_path):
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    rows = repeated_bytes.document_repeats(spark, str(tmp_path)).collect()
+    assert sum(r.n_removed > 0 for r in rows) >= 6
+    for r in rows:
+        data, kept, end = (texts[r.doc_id] or "").encode(), b"", 0
+        for span in r.removed:
+            kept, end = kept + data[end : span.start], span.end
+        kept += data[end:]
+        assert (r.n_bytes, r.n_removed, r.n_spans) == (len(data), len(data) - len(kept), len(r.removed))
+        assert r.kept_sha256 == hashlib.sha256(kept).hexdigest()
+
+
 def test_main_text_leaves_out_what_surrounds_the_article(spark):
     page = (
         "<html><head><title>No</title><script>var a='</p>'</script></head><body><header>Top</header>"
