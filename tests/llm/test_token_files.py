@@ -76,3 +76,15 @@ def test_words_that_differ_in_case_or_closing_signs_are_encoded_once(monkeypatch
     expected = [library.encode(w, add_special_tokens=False).ids for w in words]
     assert encoder.encode(words) == [struct.pack(f"<{len(ids)}H", *ids) for ids in expected]
     assert len([w for w in seen if w in ("fare", "Fare", "FARE.", "Fare***", "école", "École***")]) <= 1
+
+
+def test_accented_words_need_the_model_alone_and_memory_may_start_afresh(monkeypatch):
+    with open(_path("word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = token_files.WordEncoder(file.read())
+    library, seen, encode = Tokenizer.from_file(_path("word_bpe_49k.json")), [], encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda texts: seen.extend(texts) or encode(texts))
+    monkeypatch.setattr(token_files, "REMEMBERED", 3)
+    for text in ["Été à l’école, déjà", "", " \n", "ÉCOLE! Ça où; naïve", "Été où? 12.50 fares", "école"]:
+        ids = library.encode(text, add_special_tokens=False).ids
+        assert encoder.encode([text, text]) == [struct.pack(f"<{len(ids)}H", *ids)] * 2
+    assert {w for w in seen if w.strip(",!;?")} == {"l’école,", "12.50"}
