@@ -102,9 +102,15 @@ GROUPED_ROWS = 500_000
 
 
 def spread_rows(rows: DataFrame, most: int) -> DataFrame:
-    """``rows`` dealt evenly over tasks of about ``most`` rows or fewer, whatever their values; adds ``_row``."""
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // most))
-    return rows.withColumn("_row", F.monotonically_increasing_id()).repartition(tasks, "_row")
+    """``rows`` dealt evenly over tasks of about ``most`` rows or fewer, whatever their values.
+
+    Rows that one task may hold stay where they are.
+    """
+    count = rows.count()
+    if count <= most:
+        return rows
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, -(-count // most))
+    return rows.withColumn("_row", F.monotonically_increasing_id()).repartition(tasks, "_row").drop("_row")
 
 
 def dedupe_raw_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,7 +120,7 @@ def dedupe_raw_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     partial aggregate in each task collapses local repeats before the shuffle,
     so even a record repeated millions of times ships one row per task. Nearly
     all records are distinct and stay in a task's memory until its input ends,
-    so rows are first spread evenly over tasks of about ``GROUPED_ROWS`` rows.
+    so more than ``GROUPED_ROWS`` rows are first spread evenly over tasks of about that many.
     """
     raw = read_raw_trips(spark, tables_dir)
     return spread_rows(raw, GROUPED_ROWS).groupBy(*RAW_TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
